@@ -1,0 +1,64 @@
+"""Key-based merge into a partitioned Parquet table.
+
+Parquet has no row updates, so a merge rewrites the partitions it touches:
+stored rows of those partitions are combined with the updates, the result is
+checkpointed (a job cannot overwrite files it reads) and written back with
+dynamic partition overwrite.  Partitions without updates are not read or
+rewritten.  Replaying the same updates gives the same table, which makes
+streaming micro-batches safe to retry.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelflow.operators.versions import latest_per_key
+from panelflow.sources.tables import overwrite, replace_partitions, shared_dir
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+           partition_col: str | None = None, prefer: Sequence[str] | None = None) -> None:
+    """Merge ``updates`` into the table at ``path`` by ``keys``.
+
+    Without ``prefer`` an update replaces the stored row with the same key.
+    With ``prefer`` the row greatest by those columns wins, whichever side it
+    is on, so older updates never overwrite newer stored rows.  Every key
+    must map to one partition value.
+    """
+    shared_dir(spark)
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        if partition_col:
+            overwrite(updates, path, partition_by=[partition_col])
+        else:
+            overwrite(updates, path)
+        return
+    cols = updates.columns
+    if partition_col:
+        parts = updates.select(partition_col).distinct()
+        stored = stored.join(F.broadcast(parts), on=partition_col, how="left_semi")
+    stored = stored.select(*cols)
+    if prefer:
+        merged = latest_per_key(stored.unionByName(updates), keys, list(prefer)).select(*cols)
+    else:
+        # NULL-safe key equality, so rows with a NULL key are replaced too.
+        u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+        cond = [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys]
+        merged = stored.join(u, on=cond, how="left_anti").unionByName(updates)
+    merged = merged.checkpoint()
+    if partition_col:
+        replace_partitions(merged, path, [partition_col])
+    else:
+        overwrite(merged, path)
