@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 
 def entity_window(entity: str = "location", order: str = "date"):
-    return Window.partitionBy(entity).orderBy(order)
+    """Rows of one entity by ascending ``order``; rows without a date sort last."""
+    return Window.partitionBy(entity).orderBy(F.col(order).asc_nulls_last())
 
 
 def trailing_mean(value: str, rows: int = 3, entity: str = "location", order: str = "date") -> Column:

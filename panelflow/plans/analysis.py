@@ -189,3 +189,64 @@ def rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_members"), F.lit(0)).cast("bigint").alias("n_members"),
         (F.col("new_cases") - F.col("member_new_cases")).alias("difference"),
     )
+
+
+# -- Reference SQL (DuckDB) ------------------------------------------------------
+from panelflow.plans.panel import panel_sql as _panel_sql
+
+_YEAR_TOTALS = ("y AS (SELECT month(date) AS month, day(date) AS day, coalesce(sum(new_deaths), 0.0) AS new_deaths "
+                "FROM m WHERE year(date) = 2021 GROUP BY 1, 2)")
+
+DAILY_TOTALS_SQL = _panel_sql(
+    "SELECT CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day, new_deaths FROM y", _YEAR_TOTALS)
+
+MONTHLY_MEAN_OF_TOTALS_SQL = _panel_sql(
+    "SELECT CAST(month AS INTEGER) AS month, avg(new_deaths) AS mean_new_deaths, count(*) AS n_days "
+    "FROM y GROUP BY 1", _YEAR_TOTALS)
+
+DATE_SERIES_SQL = _panel_sql("SELECT date, avg(new_cases) AS mean_new_cases, count(new_cases) AS n FROM m GROUP BY 1")
+
+LOGLOG_POINTS_SQL = _panel_sql(
+    "SELECT CAST(floor(10 * log10(total_cases)) AS INTEGER) AS x_bin, CAST(floor(10 * log10(total_deaths)) AS INTEGER) "
+    "AS y_bin, count(*) AS n FROM m WHERE total_cases > 0 AND total_deaths > 0 GROUP BY 1, 2")
+
+ENTITY_PEAKS_SQL = _panel_sql(
+    "SELECT location, " + ", ".join(f'max("{c}") AS "{c}"' for c in S.MEASURES) + " FROM panel GROUP BY location")
+
+GROUP_MEAN_CI_SQL = _panel_sql(
+    "SELECT continent, " + ", ".join(
+        f"count({c}) AS {p}_n, avg({c}) AS {p}_mean, "
+        f"CASE WHEN count({c}) >= 2 THEN avg({c}) - 1.96 * stddev_samp({c}) / sqrt(count({c})) END AS {p}_low, "
+        f"CASE WHEN count({c}) >= 2 THEN avg({c}) + 1.96 * stddev_samp({c}) / sqrt(count({c})) END AS {p}_high"
+        for p, c in (("cases", "total_cases_per_million"), ("deaths", "total_deaths_per_million")))
+    + " FROM m GROUP BY continent")
+
+CUMULATIVE_CONSISTENCY_SQL = _panel_sql(
+    "SELECT location, date, prev_total, total_cases, new_cases, total_cases < prev_total AS decreased FROM ("
+    "SELECT location, date, total_cases, new_cases, lag(total_cases) OVER (PARTITION BY location ORDER BY date) "
+    "AS prev_total FROM panel) WHERE prev_total IS NOT NULL AND total_cases IS NOT NULL AND (total_cases < prev_total "
+    "OR (new_cases IS NOT NULL AND abs(total_cases - (prev_total + new_cases)) > 0.5))")
+
+TOP_ENTITIES_GDP_SQL = _panel_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY g DESC, location) AS INTEGER) AS rank, location, g AS gdp_per_capita "
+    "FROM (SELECT location, max(gdp_per_capita) AS g FROM m GROUP BY location) WHERE g IS NOT NULL "
+    "ORDER BY g DESC, location LIMIT 15")
+
+RANK_LOCATIONS_BY_DEATHS_SQL = _panel_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY d DESC NULLS LAST, location) AS INTEGER) AS rank, location, "
+    "d AS total_deaths_per_million FROM (SELECT location, max(total_deaths_per_million) AS d FROM m GROUP BY location)")
+
+DESCRIBE_NUMERIC_SQL = _panel_sql(
+    "SELECT measure, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, "
+    "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, "
+    "max(value) AS max FROM (UNPIVOT (SELECT " + ", ".join(f'"{c}"' for c in S.MEASURES)
+    + " FROM panel) ON " + ", ".join(f'"{c}"' for c in S.MEASURES) + " INTO NAME measure VALUE value) GROUP BY measure")
+
+LINEAR_TREND_SQL = _panel_sql(
+    "SELECT n, CASE WHEN ok THEN sxy / sxx END AS slope, CASE WHEN ok THEN my - sxy / sxx * mx END AS intercept, "
+    "CASE WHEN ok THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) / sqrt(sxx) END AS slope_se, "
+    "CASE WHEN ok THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) * sqrt(1.0 / n + mx * mx / sxx) END "
+    "AS intercept_se FROM (SELECT regr_count(\"TARGET\", new_cases_smoothed) AS n, regr_sxx(\"TARGET\", new_cases_smoothed) "
+    "AS sxx, regr_syy(\"TARGET\", new_cases_smoothed) AS syy, regr_sxy(\"TARGET\", new_cases_smoothed) AS sxy, "
+    "regr_avgx(\"TARGET\", new_cases_smoothed) AS mx, regr_avgy(\"TARGET\", new_cases_smoothed) AS my, "
+    "regr_count(\"TARGET\", new_cases_smoothed) >= 3 AND regr_sxx(\"TARGET\", new_cases_smoothed) > 0 AS ok FROM l)")

@@ -119,3 +119,53 @@ def labelled_rows(m: DataFrame) -> DataFrame:
     """L: M rows with TARGET, the next row's new cases; rows without one are dropped."""
     w = with_window_features(m)
     return w.withColumnRenamed("_next_new_cases", S.TARGET).where(F.col(S.TARGET).isNotNull())
+
+
+# -- Reference SQL (DuckDB) for the same panel, used to test the jobs ----------
+# Views daily_facts and entity_info are the stored tables.  Numbers parse only
+# when the trimmed text is a decimal; ties on snapshot_at keep the greatest row
+# in column order with NULL lowest (DESC NULLS LAST).
+
+def _sql_number(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(\"{c}\", '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+            f"THEN TRY_CAST(trim(\"{c}\") AS DOUBLE) END")
+
+
+_FACT_COLUMNS_AFTER_KEYS = S.MEASURES_BEFORE_UNITS + [S.UNITS] + S.MEASURES_AFTER_UNITS + ["excess_mortality"]
+
+PANEL_SQL = (
+    "panel AS (SELECT location, "
+    "CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(date AS DATE) END AS date, "
+    + ", ".join(_sql_number(c) + f' AS "{c}"' for c in S.MEASURES_BEFORE_UNITS)
+    + f', "{S.UNITS}", '
+    + ", ".join(_sql_number(c) + f' AS "{c}"' for c in S.MEASURES_AFTER_UNITS)
+    + ", snapshot_at FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY snapshot_at DESC, "
+    + ", ".join(f'"{c}" DESC NULLS LAST' for c in _FACT_COLUMNS_AFTER_KEYS)
+    + ") AS rn FROM daily_facts) WHERE rn = 1)"
+)
+
+_ENTITY_ORDER = ["continent", "population"] + S.STATIC_ATTRIBUTES
+
+ENTITIES_SQL = (
+    "entities AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY location "
+    "ORDER BY snapshot_at DESC, " + ", ".join(f'"{c}" DESC NULLS LAST' for c in _ENTITY_ORDER)
+    + ") AS rn FROM entity_info) WHERE rn = 1)"
+)
+
+MODELLING_ROWS_SQL = (
+    "m AS (SELECT p.*, e.* EXCLUDE (location, snapshot_at), " + _sql_number("population").replace('"population"', "e.population")
+    + " AS population_num FROM panel p JOIN entities e ON p.location = e.location "
+    "WHERE p.date < DATE '2022-11-01' AND e.continent IS NOT NULL AND trim(e.continent) <> '')"
+)
+
+LABELLED_ROWS_SQL = (
+    "w AS (SELECT *, avg(new_cases) OVER (PARTITION BY location ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) "
+    "AS new_cases_avg_3g, lead(new_cases) OVER (PARTITION BY location ORDER BY date) AS next_new_cases FROM m), "
+    "l AS (SELECT *, next_new_cases AS \"TARGET\" FROM w WHERE next_new_cases IS NOT NULL)"
+)
+
+
+def panel_sql(select: str, *ctes: str) -> str:
+    """A query over the reference CTEs: panel, entities, m (modelling rows), w/l (windows, labelled rows)."""
+    parts = [PANEL_SQL, ENTITIES_SQL, MODELLING_ROWS_SQL, LABELLED_ROWS_SQL, *ctes]
+    return "WITH " + ", ".join(parts) + " " + select

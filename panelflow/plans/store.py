@@ -198,3 +198,58 @@ def latest_days_per_location(spark: SparkSession, folder: str, days: int = 7) ->
     w = Window.partitionBy("location").orderBy(F.col("date").desc())
     return (p.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= days)
             .select("location", "date", "pos", "new_cases", "total_cases"))
+
+
+# -- Reference SQL (DuckDB) ------------------------------------------------------
+from panelflow.plans.panel import panel_sql as _panel_sql
+
+DATE_SPAN_SQL = _panel_sql(
+    "SELECT min(date) AS min_date, max(date) AS max_date, count(*) AS n_rows, count(DISTINCT location) AS n_locations "
+    "FROM panel WHERE location IS NOT NULL")
+
+VALUE_COUNTS_SQL = _panel_sql(
+    "SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank FROM ("
+    "SELECT tests_units AS value, count(*) AS n FROM panel WHERE tests_units IS NOT NULL GROUP BY 1)")
+
+TOP_ROWS_SQL = _panel_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY total_deaths DESC NULLS LAST, location, date) AS INTEGER) AS rank, "
+    "location, date, total_deaths FROM panel ORDER BY total_deaths DESC NULLS LAST, location, date LIMIT 10")
+
+LATEST_DAYS_PER_LOCATION_SQL = _panel_sql(
+    "SELECT location, date, CAST(pos AS INTEGER) AS pos, new_cases, total_cases FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY location ORDER BY date DESC) AS pos FROM panel) WHERE pos <= 7")
+
+DUPLICATE_COUNT_SQL = (
+    "SELECT count(*) AS n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (date, snapshot_at) "
+    "FROM daily_facts)) AS n_duplicates FROM daily_facts")
+
+CAST_POPULATION_SQL = (
+    "SELECT location, snapshot_at, population AS population_text, CAST(round(CASE WHEN regexp_full_match(population, "
+    "'\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') THEN TRY_CAST(trim(population) AS DOUBLE) END) AS BIGINT) "
+    "AS population FROM entity_info")
+
+FACTS_WITHOUT_ENTITY_SQL = (
+    "SELECT location, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date FROM daily_facts "
+    "WHERE location IS NOT NULL AND location NOT IN (SELECT location FROM entity_info WHERE location IS NOT NULL) "
+    "GROUP BY location")
+
+ENTITIES_WITHOUT_FACTS_SQL = _panel_sql(
+    "SELECT location, continent FROM entities WHERE location NOT IN "
+    "(SELECT location FROM daily_facts WHERE location IS NOT NULL)")
+
+LOCATION_COVERAGE_SQL = (
+    "WITH d AS (SELECT DISTINCT location, CAST(date AS DATE) AS date FROM daily_facts WHERE location IS NOT NULL "
+    "AND regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') AND TRY_CAST(date AS DATE) IS NOT NULL), "
+    "g AS (SELECT *, date_diff('day', lag(date) OVER (PARTITION BY location ORDER BY date), date) - 1 AS gap FROM d) "
+    "SELECT location, min(date) AS first_date, max(date) AS last_date, count(*) AS n_dates, "
+    "date_diff('day', min(date), max(date)) + 1 - count(*) AS missing_dates, "
+    "CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap FROM g GROUP BY location")
+
+FACT_REVISION_SUMMARY_SQL = (
+    "WITH f AS (SELECT * FROM daily_facts WHERE location IS NOT NULL), "
+    "pd AS (SELECT location, date, count(DISTINCT snapshot_at) AS n_snap FROM f GROUP BY ALL), "
+    "dr AS (SELECT location, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM f) GROUP BY location) "
+    "SELECT f.location, count(*) AS n_rows, count(DISTINCT f.date) AS n_pairs, "
+    "(SELECT count(*) FROM pd WHERE pd.location = f.location AND pd.date IS NOT NULL AND n_snap >= 2) AS n_revised, "
+    "count(*) - any_value(dr.n_distinct) AS n_exact_copies, max(snapshot_at) AS last_snapshot_at "
+    "FROM f JOIN dr ON f.location = dr.location GROUP BY f.location")
