@@ -24,12 +24,15 @@ def parse_reports(reports: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
     """Parse payloads: report_id, received_at, is_object, the typed payload keys and ``valid``.
 
     A report is valid when its payload is one JSON object with a location
-    and an ISO date.  Text values are kept exactly as sent.
+    and an ISO date.  Text values are kept exactly as sent.  Payload keys are
+    read as text fields of a struct, so a number keeps its JSON token until it
+    is typed and a repeated key keeps its last value.
     """
-    m = F.from_json("payload", "map<string,string>")
+    keys = PAYLOAD_KEYS + list(extra_keys)
+    schema = ", ".join(f"`{k}` string" for k in keys)
     obj = is_json_object("payload")
     parsed = reports.select("report_id", "received_at", "payload", obj.alias("is_object"),
-                            F.when(obj, m).alias("_m"))
+                            F.when(obj, F.from_json("payload", schema)).alias("_m"))
     cols = [F.col("_m")[k].alias(k) for k in TEXT_KEYS]
     cols.append(iso_date(F.col("_m")["date"]).alias("date"))
     cols += [parse_number(F.col("_m")[k]).alias(k) for k in S.REPORT_MEASURES]
