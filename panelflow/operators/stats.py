@@ -4,9 +4,9 @@ Every statistic here is an aggregation that Spark can pre-aggregate map-side.
 Exact quantiles avoid Spark's holistic ``percentile`` (which gathers all
 distinct values of a group into one task): an approximate sketch brackets each
 order statistic, then only the values inside that narrow bracket are
-collected.  With the default accuracy the bracket holds about 0.06% of a
-group, so a group of a billion values sends ~600k values to one task instead
-of a billion.
+collected.  With the default accuracy (rank error at most n / 1000) the
+bracket holds about 0.6% of a group around each quantile, so a group of a
+billion values sends a few million values to one task instead of a billion.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators.joins import fits_broadcast
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 1_000
 
 
 def long_format(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
@@ -34,18 +34,22 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
+                    extra: Sequence[Column] = (), materialize: bool = True) -> DataFrame:
     """Exact linearly interpolated quantiles per group.
 
     The quantile at p sits at 0-based position (n - 1) * p of the sorted
     non-null values, interpolating between neighbours (1, 2, 3, 10 gives
-    1.75, 2.5, 4.75 for p = 0.25, 0.5, 0.75).  Returns groups, ``n`` and one
-    column per probability.
+    1.75, 2.5, 4.75 for p = 0.25, 0.5, 0.75).  Returns groups, ``n``, one
+    column per probability and the ``extra`` aggregates (over column ``_x``,
+    the value as double), which ride along in the first pass.
 
     Pass 1 computes n and, per p, sketch values at p -/+ 3/accuracy.  Pass 2
     counts values below the bracket and collects only the bracket, plus the
     nearest value on either side.  A bracket that misses its rank (which the
     sketch's error bound rules out) raises instead of returning a wrong value.
+    With ``materialize`` the (group, value) rows are checkpointed once to the
+    shared folder, so the two passes do not recompute their input.
     """
     groups = list(groups)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
@@ -54,12 +58,16 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     for p in probs:
         bounds += [max(0.0, p - delta), min(1.0, p + delta)]
     vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    if materialize:
+        vals = vals.checkpoint()
     sketch = vals.groupBy(*groups).agg(
         F.count("_x").alias("_n"),
         F.percentile_approx("_x", bounds, accuracy).alias("_b"),
+        *extra,
     )
     sk = F.broadcast(sketch) if fits_broadcast(sketch) else sketch
-    joined = vals.join(sk, on=groups, how="inner") if groups else vals.crossJoin(sk)
+    joined = vals.join(sk.select(*groups, "_n", "_b"), on=groups, how="inner") if groups else vals.crossJoin(
+        sk.select("_n", "_b"))
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
@@ -92,21 +100,21 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         v1 = at_rank(i, k1)
         q = F.when(frac == 0, v1).otherwise(_lerp(v1, at_rank(i, k2), frac))
         outs.append(q.alias(name))
-    return per.select(*groups, n.alias("n"), *outs)
+    result = per.select(*groups, n.alias("n"), *outs)
+    extra_names = [c for c in sketch.columns if c not in groups and c not in ("_n", "_b")]
+    if not extra_names:
+        return result
+    extras = sketch.select(*groups, *extra_names)
+    return result.join(extras, on=groups, how="inner") if groups else result.crossJoin(extras)
 
 
 def describe(long_df: DataFrame, group: str = "measure", value: str = "value",
              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """count, mean, sample std, min, q1, median, q3, max per group of a long frame."""
-    basic = long_df.groupBy(group).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    qs = exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
-    return basic.join(qs.drop("n"), on=group, how="left")
+    """count, mean, sample std, min, q1, median, q3, max per group of a long frame (two passes)."""
+    x = F.col("_x")
+    extra = [F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
+    qs = exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy, extra)
+    return qs.select(group, "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def approx_quartiles(long_df: DataFrame, groups: Sequence[str], value: str = "value",
@@ -122,27 +130,18 @@ def approx_quartiles(long_df: DataFrame, groups: Sequence[str], value: str = "va
 def correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
     """Pearson r of each column with ``target`` over pairwise non-null rows.
 
-    One aggregation computes all p coefficients (not a p x p matrix).  Columns
-    with fewer than two pairs or zero variance on either side get NULL r.
+    The columns are unpivoted and aggregated per column name, so Spark
+    computes p coefficients (not a p x p matrix) with map-side partial
+    aggregation.  Columns with fewer than two pairs or zero variance on either
+    side are left out.
     """
-    aggs = []
-    for c in columns:
-        y, x = F.col(target), F.col(c)
-        aggs += [F.regr_count(y, x).alias(f"{c}__n"), F.regr_sxx(y, x).alias(f"{c}__sxx"),
-                 F.regr_syy(y, x).alias(f"{c}__syy"), F.regr_sxy(y, x).alias(f"{c}__sxy")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("measure"),
-            F.try_divide(F.col(f"`{c}__sxy`"), F.sqrt(F.col(f"`{c}__sxx`") * F.col(f"`{c}__syy`"))).alias("r"),
-            F.col(f"`{c}__n`").alias("n"),
-            F.col(f"`{c}__sxx`").alias("sxx"),
-            F.col(f"`{c}__syy`").alias("syy"),
-        )
-        for c in columns
-    ]
-    out = wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
-    return out.where((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)).drop("sxx", "syy")
+    long = long_format(df.select(F.col(target).alias("_y"), *[F.col(f"`{c}`") for c in columns]),
+                       ["_y"], columns).where(F.col("_y").isNotNull())
+    y, x = F.col("_y"), F.col("value")
+    g = long.groupBy("measure").agg(F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
+                                    F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    g = g.where((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0))
+    return g.select("measure", (F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"), "n")
 
 
 def least_squares(df: DataFrame, y: str, x: str) -> DataFrame:
@@ -178,10 +177,9 @@ def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> Da
     The bin count and edges are computed as a one-row frame and joined back,
     so nothing passes through the driver.
     """
-    vals = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    qs = exact_quantiles(vals, [], "x", [0.25, 0.75], ["q1", "q3"], accuracy)
-    ext = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
-    st = qs.crossJoin(ext)
+    vals = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint()
+    st = exact_quantiles(vals, [], "x", [0.25, 0.75], ["q1", "q3"], accuracy,
+                         [F.min("_x").alias("mn"), F.max("_x").alias("mx")], materialize=False)
     r = F.col("mx") - F.col("mn")
     n = F.col("n").cast("double")
     sturges = r / (F.ceil(F.log2(n)) + 1)

@@ -250,3 +250,38 @@ LINEAR_TREND_SQL = _panel_sql(
     "AS sxx, regr_syy(\"TARGET\", new_cases_smoothed) AS syy, regr_sxy(\"TARGET\", new_cases_smoothed) AS sxy, "
     "regr_avgx(\"TARGET\", new_cases_smoothed) AS mx, regr_avgy(\"TARGET\", new_cases_smoothed) AS my, "
     "regr_count(\"TARGET\", new_cases_smoothed) >= 3 AND regr_sxx(\"TARGET\", new_cases_smoothed) > 0 AS ok FROM l)")
+
+ROLLUP_CONSISTENCY_SQL = _panel_sql(
+    "SELECT r.location AS continent, r.date, r.new_cases AS rollup_new_cases, s.member_new_cases, "
+    "coalesce(s.n_members, 0) AS n_members, r.new_cases - s.member_new_cases AS difference "
+    "FROM panel r JOIN entities er ON r.location = er.location AND er.continent IS NULL "
+    "AND r.location IN (SELECT continent FROM entities WHERE continent IS NOT NULL) "
+    "LEFT JOIN (SELECT e.continent, p.date, sum(p.new_cases) AS member_new_cases, count(*) AS n_members "
+    "FROM panel p JOIN entities e ON p.location = e.location WHERE e.continent IS NOT NULL GROUP BY 1, 2) s "
+    "ON s.continent = r.location AND s.date = r.date")
+
+TOP_ENTITIES_CASES_SQL = _panel_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY c DESC, location) AS INTEGER) AS rank, location, "
+    "c AS total_cases_per_million, d AS total_deaths_per_million FROM (SELECT location, "
+    "max(total_cases_per_million) AS c, max(total_deaths_per_million) AS d FROM m GROUP BY location) "
+    "WHERE c IS NOT NULL ORDER BY c DESC, location LIMIT 10")
+
+TARGET_CORRELATIONS_SQL = _panel_sql(
+    "SELECT measure, r, n, CAST(row_number() OVER (ORDER BY r DESC, measure) AS INTEGER) AS rank FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS measure, regr_sxy(\"TARGET\", \"{c}\") / sqrt(regr_sxx(\"TARGET\", \"{c}\") * "
+        f"regr_syy(\"TARGET\", \"{c}\")) AS r, regr_count(\"TARGET\", \"{c}\") AS n, "
+        f"regr_sxx(\"TARGET\", \"{c}\") AS sxx, regr_syy(\"TARGET\", \"{c}\") AS syy FROM l" for c in S.MEASURES)
+    + ") WHERE n >= 2 AND sxx > 0 AND syy > 0 AND r >= 0.29 AND r <= 1")
+
+BOX_STATS_SQL = _panel_sql(
+    "SELECT v.measure, q1, median, q3, min(value) FILTER (WHERE value BETWEEN lo AND hi) AS whisker_low, "
+    "max(value) FILTER (WHERE value BETWEEN lo AND hi) AS whisker_high, "
+    "count(*) FILTER (WHERE value < lo OR value > hi) AS n_outliers FROM v JOIN (SELECT measure, "
+    "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, "
+    "quantile_cont(value, 0.25) - 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS lo, "
+    "quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS hi "
+    "FROM v GROUP BY measure) q ON v.measure = q.measure GROUP BY v.measure, q1, median, q3",
+    "v AS (UNPIVOT (SELECT " + ", ".join(f'"{c}"' for c in S.MEASURES + ["TARGET"])
+    + " FROM l WHERE location = 'Quenmark') ON " + ", ".join(f'"{c}"' for c in S.MEASURES + ["TARGET"])
+    + " INTO NAME measure VALUE value)")

@@ -124,7 +124,7 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     objs = feed.daily_objects(recs)
     keys = feed.measure_keys(objs)
     facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
-    overwrite(facts.repartition(MONTH), f"{out}/facts", partition_by=[MONTH])
+    overwrite(facts, f"{out}/facts", partition_by=[MONTH])
     overwrite(entity_rows(recs), f"{out}/locations")
     return spark.read.parquet(f"{out}/facts").select("location", "date", *keys)
 

@@ -33,7 +33,7 @@ def delay_hours(received_at: str = "received_at", date: str = "date"):
     return (F.unix_micros(F.col(received_at)) - F.unix_micros(utc_midnight(date))) / F.lit(float(MICROS_PER_HOUR))
 
 
-def report_lateness(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def report_lateness(spark: SparkSession, folder: str, accuracy: int = 1_000) -> DataFrame:
     """Per location: deliveries, sketch median and 95th percentile delay, exact maximum delay."""
     valid = parse_reports(read_reports(spark, folder)).where("valid")
     d = valid.select("location", delay_hours().alias("h"))

@@ -253,3 +253,41 @@ FACT_REVISION_SUMMARY_SQL = (
     "(SELECT count(*) FROM pd WHERE pd.location = f.location AND pd.date IS NOT NULL AND n_snap >= 2) AS n_revised, "
     "count(*) - any_value(dr.n_distinct) AS n_exact_copies, max(snapshot_at) AS last_snapshot_at "
     "FROM f JOIN dr ON f.location = dr.location GROUP BY f.location")
+
+COMPACT_FACT_STORE_SQL = _panel_sql(
+    "SELECT location, date, " + ", ".join(f'"{c}"' for c in S.MEASURES) + f', "{S.UNITS}", snapshot_at '
+    "FROM panel WHERE location IS NOT NULL AND date IS NOT NULL")
+
+ENTITY_DIMENSION_LATEST_SQL = _panel_sql(
+    "SELECT location, continent, CAST(round(CASE WHEN regexp_full_match(population, "
+    "'\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') THEN TRY_CAST(trim(population) AS DOUBLE) END) AS BIGINT) "
+    "AS population, " + ", ".join(S.STATIC_ATTRIBUTES) + ", snapshot_at FROM entities")
+
+ENRICHED_PANEL_SQL = _panel_sql(
+    "SELECT e.continent, p.location, p.date, " + ", ".join(f'p."{c}"' for c in S.FACT_CONTRACT[2:])
+    + ", CASE WHEN regexp_full_match(e.population, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+    "THEN TRY_CAST(trim(e.population) AS DOUBLE) END AS population, "
+    + ", ".join(f"e.{c}" for c in S.MODELLED_ATTRIBUTES[1:])
+    + " FROM panel p LEFT JOIN entities e ON p.location = e.location")
+
+LOCATION_HISTORY_SQL = _panel_sql(
+    "SELECT date, " + ", ".join(f'"{c}"' for c in S.MEASURES) + f', "{S.UNITS}" FROM panel '
+    "WHERE location = 'Quenmark'")
+
+COLUMN_PROFILE_SQL = _panel_sql(" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, "
+    f"'{ {'location': 'string', 'date': 'date', S.UNITS: 'string'}.get(c, 'double') }' AS type, "
+    f"count(\"{c}\") AS non_null FROM panel"
+    for i, c in enumerate(["location", "date"] + S.MEASURES + [S.UNITS])))
+
+CONFORM_COLUMNS_SQL = (
+    "SELECT location, CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(date AS DATE) END "
+    "AS date, " + ", ".join(f'"{c}"' for c in S.FACT_CONTRACT[2:])
+    + " FROM daily_facts WHERE date BETWEEN '2022-04-01' AND '2022-11-07'")
+
+CAST_MEASURES_STRICT_SQL = (
+    "SELECT location, date, snapshot_at, \"column\", value FROM (UNPIVOT (SELECT location, date, snapshot_at, "
+    + ", ".join(f'"{c}"' for c in S.MEASURES) + " FROM daily_facts) ON "
+    + ", ".join(f'"{c}"' for c in S.MEASURES) + " INTO NAME \"column\" VALUE value) "
+    "WHERE NOT regexp_full_match(value, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+    "AND lower(trim(value)) <> 'nan' AND regexp_replace(value, '\\s', '', 'g') <> ''")

@@ -51,7 +51,15 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequenc
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
-    """Replace a whole table."""
+    """Replace a whole table.
+
+    Partitioned writes are rebalanced on the partition columns: adaptive
+    execution then sizes the write tasks, merging small partitions into one
+    file and splitting a skewed one, instead of every task writing a file
+    per partition value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt).mode("overwrite").options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -64,8 +72,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     Rerunning with the same rows leaves the table unchanged, which makes
     daily reloads idempotent.
     """
-    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).save(path))
+    (df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
 
 
 def shared_dir(spark: SparkSession) -> str:
