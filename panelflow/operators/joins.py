@@ -33,3 +33,14 @@ def missing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Distinct non-null ``key`` values of ``left`` with no equal value in ``right``."""
     keys = right.select(key).where(F.col(key).isNotNull()).distinct()
     return left.where(F.col(key).isNotNull()).join(keys, on=key, how="left_anti")
+
+
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame to every row of ``df``.
+
+    The one-row side is broadcast and joined on a constant key, so the plan
+    is a broadcast hash join rather than a cross join.
+    """
+    key = "_attach_key"
+    one = F.broadcast(row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(one, on=key, how="inner").drop(key)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.operators.joins import fits_broadcast
+from panelflow.operators.joins import attach_row, fits_broadcast
 
 DEFAULT_ACCURACY = 1_000
 
@@ -66,8 +66,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         *extra,
     )
     sk = F.broadcast(sketch) if fits_broadcast(sketch) else sketch
-    joined = vals.join(sk.select(*groups, "_n", "_b"), on=groups, how="inner") if groups else vals.crossJoin(
-        sk.select("_n", "_b"))
+    joined = (vals.join(sk.select(*groups, "_n", "_b"), on=groups, how="inner") if groups
+              else attach_row(vals, sketch.select("_n", "_b")))
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
@@ -105,7 +105,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     if not extra_names:
         return result
     extras = sketch.select(*groups, *extra_names)
-    return result.join(extras, on=groups, how="inner") if groups else result.crossJoin(extras)
+    return result.join(extras, on=groups, how="inner") if groups else attach_row(result, extras)
 
 
 def describe(long_df: DataFrame, group: str = "measure", value: str = "value",
@@ -200,7 +200,7 @@ def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> Da
     est = F.when(F.col("bins") == 1, F.lit(0)).otherwise(est)
     dec = F.when(F.col("x") < edge(est), est - 1).otherwise(est)
     idx = F.when((F.col("x") >= edge(dec + 1)) & (dec != F.col("bins") - 1), dec + 1).otherwise(dec)
-    counts = vals.crossJoin(F.broadcast(spec)).select(idx.alias("bin")).groupBy("bin").count()
+    counts = attach_row(vals, spec).select(idx.alias("bin")).groupBy("bin").count()
     all_bins = spec.select(F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"), "mn", "mx", "bins")
     out = all_bins.select("bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"))
     return out.join(counts, on="bin", how="left").select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelflow import schema as S
 from panelflow.functions.values import utc_date, utc_midnight
+from panelflow.operators.joins import attach_row
 from panelflow.operators.versions import latest_per_key
 from panelflow.sources.reports import REPORT_SCHEMA, latest_per_pair, parse_reports
 from panelflow.sources.tables import replace_partitions, run_dir, shared_dir, stream_source_path, table_path
@@ -211,7 +212,7 @@ def run_weekly_cases(spark: SparkSession, source: str, out: str, allowance_days:
                prefer=["received_at", "report_id"])
         now = batch.agg(F.max("received_at").alias("now"))
         days = read_if_exists(spark, f"{out}/days")
-        closed_days = days.crossJoin(F.broadcast(now)).where(
+        closed_days = attach_row(days, now).where(
             utc_midnight(F.date_add("week_start", 7 + allowance_days)) <= F.col("now"))
         emitted = read_if_exists(spark, f"{out}/weeks")
         if emitted is not None:
