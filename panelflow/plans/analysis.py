@@ -191,7 +191,7 @@ def rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# -- Reference SQL (DuckDB) ------------------------------------------------------
+# -- DuckDB SQL of the same results, used by the tests ---------------------------
 from panelflow.plans.panel import panel_sql as _panel_sql
 
 _YEAR_TOTALS = ("y AS (SELECT month(date) AS month, day(date) AS day, coalesce(sum(new_deaths), 0.0) AS new_deaths "

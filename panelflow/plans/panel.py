@@ -77,9 +77,9 @@ def entity_dimension(entities: DataFrame) -> DataFrame:
 
 
 def enrich(panel: DataFrame, attributes: DataFrame, how: str = "left") -> DataFrame:
-    """The 55-column modelling frame: continent, facts in contract order, 12 attributes."""
+    """The 55-column modelling frame: continent, facts in layout order, 12 attributes."""
     j = join_dimension(panel, attributes, on="location", how=how)
-    return j.select("continent", *S.FACT_CONTRACT, *S.MODELLED_ATTRIBUTES)
+    return j.select("continent", *S.FACT_LAYOUT, *S.MODELLED_ATTRIBUTES)
 
 
 def usable(df: DataFrame, before: str = S.FORECAST_START) -> DataFrame:
@@ -121,7 +121,7 @@ def labelled_rows(m: DataFrame) -> DataFrame:
     return w.withColumnRenamed("_next_new_cases", S.TARGET).where(F.col(S.TARGET).isNotNull())
 
 
-# -- Reference SQL (DuckDB) for the same panel, used to test the jobs ----------
+# -- DuckDB SQL for the same panel, used by the tests ---------------------------
 # Views daily_facts and entity_info are the stored tables.  Numbers parse only
 # when the trimmed text is a decimal; ties on snapshot_at keep the greatest row
 # in column order with NULL lowest (DESC NULLS LAST).
@@ -166,6 +166,6 @@ LABELLED_ROWS_SQL = (
 
 
 def panel_sql(select: str, *ctes: str) -> str:
-    """A query over the reference CTEs: panel, entities, m (modelling rows), w/l (windows, labelled rows)."""
+    """A DuckDB query over the CTEs panel, entities, m (modelling rows), w/l (windows, labelled rows)."""
     parts = [PANEL_SQL, ENTITIES_SQL, MODELLING_ROWS_SQL, LABELLED_ROWS_SQL, *ctes]
     return "WITH " + ", ".join(parts) + " " + select

@@ -27,7 +27,7 @@ def compact_fact_store(spark: SparkSession, folder: str, output: str | None = No
     Rows without a location or with a date that is not ISO text are written
     to a quarantine table; the rest keep their latest version (see
     ``latest_fact_versions``).  ``excess_mortality`` is outside the 42-column
-    contract and dropped.  The compacted table replaces the previous one,
+    fact layout and dropped.  The compacted table replaces the previous one,
     partitioned by month so later jobs prune by date.
     """
     out = output or run_dir(spark, "compact_fact_store")
@@ -62,7 +62,7 @@ def cast_measures_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, folder: str, start: str = "2022-04-01", end: str = "2022-11-07") -> DataFrame:
-    """Stored rows in a date range aligned to the 42-column contract, text kept as stored.
+    """Stored rows in a date range aligned to the 42-column fact layout, text kept as stored.
 
     Columns missing from the stored table come back as NULL, extras are
     dropped and the order is fixed.  The range compares ISO text, so it is
@@ -71,7 +71,7 @@ def conform_columns(spark: SparkSession, folder: str, start: str = "2022-04-01",
     facts = read_facts(spark, folder).where(F.col("date").between(start, end))
     present = set(facts.columns)
     cols = []
-    for c in S.FACT_CONTRACT:
+    for c in S.FACT_LAYOUT:
         if c == "date":
             cols.append(iso_date("date").alias("date"))
         elif c in present:
@@ -200,7 +200,7 @@ def latest_days_per_location(spark: SparkSession, folder: str, days: int = 7) ->
             .select("location", "date", "pos", "new_cases", "total_cases"))
 
 
-# -- Reference SQL (DuckDB) ------------------------------------------------------
+# -- DuckDB SQL of the same results, used by the tests ---------------------------
 from panelflow.plans.panel import panel_sql as _panel_sql
 
 DATE_SPAN_SQL = _panel_sql(
@@ -264,7 +264,7 @@ ENTITY_DIMENSION_LATEST_SQL = _panel_sql(
     "AS population, " + ", ".join(S.STATIC_ATTRIBUTES) + ", snapshot_at FROM entities")
 
 ENRICHED_PANEL_SQL = _panel_sql(
-    "SELECT e.continent, p.location, p.date, " + ", ".join(f'p."{c}"' for c in S.FACT_CONTRACT[2:])
+    "SELECT e.continent, p.location, p.date, " + ", ".join(f'p."{c}"' for c in S.FACT_LAYOUT[2:])
     + ", CASE WHEN regexp_full_match(e.population, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
     "THEN TRY_CAST(trim(e.population) AS DOUBLE) END AS population, "
     + ", ".join(f"e.{c}" for c in S.MODELLED_ATTRIBUTES[1:])
@@ -282,7 +282,7 @@ COLUMN_PROFILE_SQL = _panel_sql(" UNION ALL ".join(
 
 CONFORM_COLUMNS_SQL = (
     "SELECT location, CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(date AS DATE) END "
-    "AS date, " + ", ".join(f'"{c}"' for c in S.FACT_CONTRACT[2:])
+    "AS date, " + ", ".join(f'"{c}"' for c in S.FACT_LAYOUT[2:])
     + " FROM daily_facts WHERE date BETWEEN '2022-04-01' AND '2022-11-07'")
 
 CAST_MEASURES_STRICT_SQL = (

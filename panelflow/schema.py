@@ -1,11 +1,11 @@
 """Column lists of the daily panel, the location table and the report stream.
 
-These names are the data contract shared by the load, analysis, training and
+These names are the data layout shared by the load, analysis, training and
 scoring jobs.  Orders matter: tables are written in these orders.
 """
 
-# The 39 daily measures of the 42-column fact contract, in contract order.
-# The contract places ``tests_units`` (text) between ``tests_per_case`` and
+# The 39 daily measures of the 42-column fact layout, in layout order.
+# The layout places ``tests_units`` (text) between ``tests_per_case`` and
 # ``total_vaccinations``; it is kept out of this list because it is not numeric.
 MEASURES_BEFORE_UNITS = [
     "total_cases", "new_cases", "new_cases_smoothed",
@@ -31,8 +31,8 @@ MEASURES_AFTER_UNITS = [
 MEASURES = MEASURES_BEFORE_UNITS + MEASURES_AFTER_UNITS
 UNITS = "tests_units"
 
-# The 42-column fact contract: keys, 29 measures, the unit label, 10 measures.
-FACT_CONTRACT = ["location", "date"] + MEASURES_BEFORE_UNITS + [UNITS] + MEASURES_AFTER_UNITS
+# The 42-column fact layout: keys, 29 measures, the unit label, 10 measures.
+FACT_LAYOUT = ["location", "date"] + MEASURES_BEFORE_UNITS + [UNITS] + MEASURES_AFTER_UNITS
 
 # Static location attributes stored as doubles, in table order.
 STATIC_ATTRIBUTES = [

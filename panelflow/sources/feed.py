@@ -67,7 +67,7 @@ def daily_objects(recs: DataFrame) -> DataFrame:
 def measure_keys(objs: DataFrame) -> list[str]:
     """Distinct keys of the daily objects (one small action), in output order.
 
-    Known contract measures come first in contract order, then new keys in
+    Known measures come first in layout order, then new keys in
     sorted order, then ``tests_units``; ``date`` is the row key, not a column.
     """
     keys = {r[0] for r in objs.select(F.explode(F.map_keys("obj")).alias("k")).distinct().collect()}

@@ -106,7 +106,9 @@ def test_daily_load_replaces_only_its_day(spark, feed, scratch):
     assert sorted([(key(r), r["new_cases"]) for r in after.collect()]) == sorted([(key(r), r["new_cases"]) for r in before])
 
 
-def test_feed_jobs_match_brute_force(spark, sf0001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feed_jobs_match_brute_force(spark, data_root, scale):
+    sf0001 = f"{data_root}/{scale}"
     files = spark.read.parquet(f"{sf0001}/feed_files.parquet").orderBy("file_id").collect()
     parsed, seen = [], set()
     for f in sorted(files, key=lambda f: (f["landed_at"], f["file_id"])):

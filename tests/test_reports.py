@@ -50,6 +50,16 @@ def raw(spark, sf001):
     return spark.read.parquet(f"{sf001}/daily_reports.parquet").orderBy("report_id").collect()
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="module")
+def odd_raw(spark, odd):
+    return spark.read.parquet(f"{odd}/daily_reports.parquet").orderBy("report_id").collect()
+
+
 def latest_by_pair(raw):
     best = {}
     for r, p, day in valid_reports(raw):
@@ -59,7 +69,10 @@ def latest_by_pair(raw):
     return best
 
 
-def test_infer_records(spark, sf001, raw):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_infer_records(spark, sf001, raw, odd, odd_raw, which):
+    if which == "odd":
+        sf001, raw = odd, odd_raw
     got = {r["report_id"]: r for r in reports.infer_records(spark, sf001).collect()}
     objs = {}
     for r in raw:
@@ -175,7 +188,10 @@ def test_weekly_cases_allowance(spark, sf001, raw):
         assert (got[k][0] is None and s is None) or math.isclose(got[k][0], s, rel_tol=1e-9)
 
 
-def test_lateness_and_distinct_locations(spark, sf001, raw):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_lateness_and_distinct_locations(spark, sf001, raw, odd, odd_raw, which):
+    if which == "odd":
+        sf001, raw = odd, odd_raw
     delays = {}
     for r, p, day in valid_reports(raw):
         h = (r["received_at"].astimezone(UTC) - dt.datetime.combine(day, dt.time(), UTC)).total_seconds() / 3600
