@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.operators.joins import attach_row, fits_broadcast
+from panelflow.sources.tables import materialize as write_once
 
 DEFAULT_ACCURACY = 1_000
 
@@ -48,7 +49,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     counts values below the bracket and collects only the bracket, plus the
     nearest value on either side.  A bracket that misses its rank (which the
     sketch's error bound rules out) raises instead of returning a wrong value.
-    With ``materialize`` the (group, value) rows are checkpointed once to the
+    With ``materialize`` the (group, value) rows are written once to the
     shared folder, so the two passes do not recompute their input.
     """
     groups = list(groups)
@@ -59,7 +60,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         bounds += [max(0.0, p - delta), min(1.0, p + delta)]
     vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     if materialize:
-        vals = vals.checkpoint()
+        vals = write_once(vals, "quantile_input")
     sketch = vals.groupBy(*groups).agg(
         F.count("_x").alias("_n"),
         F.percentile_approx("_x", bounds, accuracy).alias("_b"),
@@ -177,7 +178,7 @@ def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> Da
     The bin count and edges are computed as a one-row frame and joined back,
     so nothing passes through the driver.
     """
-    vals = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint()
+    vals = write_once(df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()), "histogram_input")
     st = exact_quantiles(vals, [], "x", [0.25, 0.75], ["q1", "q3"], accuracy,
                          [F.min("_x").alias("mn"), F.max("_x").alias("mx")], materialize=False)
     r = F.col("mx") - F.col("mn")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelflow import schema as S
 from panelflow.functions.values import parse_number, whole_number
 from panelflow.sources import feed
-from panelflow.sources.tables import overwrite, read_table, replace_partitions, run_dir, shared_dir
+from panelflow.sources.tables import materialize, overwrite, read_table, replace_partitions, run_dir, shared_dir
 
 MONTH = "month"
 # Measures every daily load writes, even on a day whose objects lack them,
@@ -135,8 +135,8 @@ def load_day(spark: SparkSession, files: DataFrame, day: str, facts_path: str, q
     The day's month is rebuilt from the stored rows of other days plus the
     new rows and written back with dynamic partition overwrite, so only that
     month's files change, rows of other days are kept as stored and a rerun
-    leaves the table as after one run.  The merged month is checkpointed to
-    the shared folder first, because a job cannot overwrite the files it is
+    leaves the table as after one run.  The merged month is written to the
+    shared folder first, because a job cannot overwrite the files it is
     reading.  The location table is not touched.
     """
     overwrite(feed.invalid_files(files), quarantine_path)
@@ -149,7 +149,7 @@ def load_day(spark: SparkSession, files: DataFrame, day: str, facts_path: str, q
     stored = _read_if_exists(spark, facts_path)
     if stored is not None:
         keep = stored.where((F.col(MONTH) == month) & (F.col("date") != F.lit(day).cast("date")))
-        merged = keep.unionByName(facts, allowMissingColumns=True).checkpoint()
+        merged = materialize(keep.unionByName(facts, allowMissingColumns=True), "daily_load_month")
     else:
         merged = facts
     replace_partitions(merged, facts_path, [MONTH])

@@ -98,6 +98,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/panelflow/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used before multi-pass work (sketch and bracket passes, model fitting):
+    later passes scan compact columnar files instead of recomputing the
+    input, and the lineage is cut, so a lost executor never forces the
+    upstream shuffles to rerun.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stream_source_path(path: str) -> str:
     """Path usable by a file stream source: folders and globs as given, one file as a one-file glob."""
     local = path[len("file:"):] if path.startswith("file:") else path

@@ -2,8 +2,8 @@
 
 Parquet has no row updates, so a merge rewrites the partitions it touches:
 stored rows of those partitions are combined with the updates, the result is
-checkpointed (a job cannot overwrite files it reads) and written back with
-dynamic partition overwrite.  Partitions without updates are not read or
+written once to the shared folder (a job cannot overwrite files it reads) and
+then written back with dynamic partition overwrite.  Partitions without updates are not read or
 rewritten.  Replaying the same updates gives the same table, which makes
 streaming micro-batches safe to retry.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators.versions import latest_per_key
-from panelflow.sources.tables import overwrite, replace_partitions, shared_dir
+from panelflow.sources.tables import materialize, overwrite, replace_partitions, shared_dir
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -57,7 +57,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
         cond = [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys]
         merged = stored.join(u, on=cond, how="left_anti").unionByName(updates)
-    merged = merged.checkpoint()
+    merged = materialize(merged, "merge")
     if partition_col:
         replace_partitions(merged, path, [partition_col])
     else:

@@ -121,3 +121,16 @@ def test_distinct_estimate_within_five_percent(spark):
     for r in got:
         exact = 50 * (r["d"] + 1)
         assert abs(r["e"] - exact) <= 0.05 * exact
+
+
+def test_histogram_job_on_panel_matches_numpy(spark, sf001):
+    from panelflow.plans import analysis, features
+    x = np.array([r["TARGET"] for r in features.next_period_target(spark, sf001).collect()])
+    got = analysis.histogram(spark, sf001).orderBy("bin").collect()
+    n, r = len(x), x.max() - x.min()
+    q1, q3 = np.quantile(x, [0.25, 0.75])
+    sturges = r / (math.ceil(math.log2(n)) + 1)
+    w = min(sturges, 2 * (q3 - q1) * n ** (-1 / 3)) if q3 > q1 else sturges
+    counts, edges = np.histogram(x, bins=math.ceil(r / w), range=(x.min(), x.max()))
+    assert [g["count"] for g in got] == counts.tolist()
+    assert np.allclose([g["hi"] for g in got], edges[1:])
