@@ -120,7 +120,9 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     out = output or run_dir(spark, "initial_load")
     files = read_feed(spark, folder)
     overwrite(feed.invalid_files(files), f"{out}/quarantine")
-    recs = feed.records(feed.first_deliveries(files))
+    # Parse every body once; key discovery, flattening and the location
+    # table then read the parsed records as columnar Parquet.
+    recs = materialize(feed.records(feed.first_deliveries(files)), "feed_records")
     objs = feed.daily_objects(recs)
     keys = feed.measure_keys(objs)
     facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
@@ -141,7 +143,7 @@ def load_day(spark: SparkSession, files: DataFrame, day: str, facts_path: str, q
     """
     overwrite(feed.invalid_files(files), quarantine_path)
     objs = feed.daily_objects(feed.records(feed.first_deliveries(files)))
-    objs = objs.where(F.col("date") == F.lit(day).cast("date"))
+    objs = materialize(objs.where(F.col("date") == F.lit(day).cast("date")), "daily_objects")
     seen = feed.measure_keys(objs)
     keys = CORE_DAILY_KEYS + [k for k in seen if k not in CORE_DAILY_KEYS and k != S.UNITS] + [S.UNITS]
     facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
