@@ -82,8 +82,16 @@ def stream_daily_reports(spark: SparkSession, folder: str, output: str | None =
     """Continuously upsert arriving reports into a facts table keyed by (location, date)."""
     out = output or run_dir(spark, "stream_daily_reports")
     _run(run_daily_reports(spark, table_path(folder, "daily_reports"), out))
+    cols = ["location", "date", *S.REPORT_MEASURES, S.UNITS, "received_at"]
     facts = read_if_exists(spark, f"{out}/facts")
-    return facts.select("location", "date", *S.REPORT_MEASURES, S.UNITS, "received_at")
+    if facts is None:
+        return _empty(spark).select(*cols)
+    return facts.select(*cols)
+
+
+def _empty(spark: SparkSession) -> DataFrame:
+    """Parsed columns of an empty report stream, for jobs whose sink never received a row."""
+    return parse_reports(spark.createDataFrame([], REPORT_SCHEMA))
 
 
 # -- delivery counts per arrival day --------------------------------------
@@ -118,6 +126,8 @@ def stream_report_counts(spark: SparkSession, folder: str, output: str | None =
     out = output or run_dir(spark, "stream_report_counts")
     _run(run_report_counts(spark, table_path(folder, "daily_reports"), out))
     c = read_if_exists(spark, f"{out}/counts")
+    if c is None:
+        c = spark.createDataFrame([], "arrival_day date, payload_hash string, deliveries bigint, invalid bigint")
     return c.groupBy(F.col("arrival_day").cast("date").alias("arrival_day")).agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"),
         F.sum("invalid").cast("bigint").alias("invalid"),
@@ -145,8 +155,10 @@ def stream_latest_per_location(spark: SparkSession, folder: str, output: str | N
     """Live status table: each location's most recent reported day and its figures."""
     out = output or run_dir(spark, "stream_latest_per_location")
     _run(run_latest_per_location(spark, table_path(folder, "daily_reports"), out))
-    return read_if_exists(spark, f"{out}/status").select(
-        "location", "latest_date", "new_cases", "total_cases", "received_at")
+    status = read_if_exists(spark, f"{out}/status")
+    if status is None:
+        status = _empty(spark).withColumnRenamed("date", "latest_date")
+    return status.select("location", "latest_date", "new_cases", "total_cases", "received_at")
 
 
 # -- late reports ------------------------------------------------------------
@@ -172,7 +184,7 @@ def stream_late_reports(spark: SparkSession, folder: str, output: str | None = N
     _run(run_late_reports(spark, table_path(folder, "daily_reports"), out))
     late = read_if_exists(spark, f"{out}/late")
     if late is None:
-        return late_reports(parse_reports(spark.createDataFrame([], REPORT_SCHEMA)))
+        return late_reports(_empty(spark))
     return late.select("report_id", "location", "date", "received_at", "days_late")
 
 
@@ -212,6 +224,8 @@ def run_weekly_cases(spark: SparkSession, source: str, out: str, allowance_days:
                prefer=["received_at", "report_id"])
         now = batch.agg(F.max("received_at").alias("now"))
         days = read_if_exists(spark, f"{out}/days")
+        if days is None:
+            return
         closed_days = attach_row(days, now).where(
             utc_midnight(F.date_add("week_start", 7 + allowance_days)) <= F.col("now"))
         emitted = read_if_exists(spark, f"{out}/weeks")
@@ -228,4 +242,6 @@ def stream_weekly_cases(spark: SparkSession, folder: str, output: str | None = N
     out = output or run_dir(spark, "stream_weekly_cases")
     _run(run_weekly_cases(spark, table_path(folder, "daily_reports"), out))
     days = read_if_exists(spark, f"{out}/days")
+    if days is None:
+        days = counted_reports(_empty(spark))
     return weekly_totals(days).select("location", F.col("week_start").cast("date"), "new_cases", "n_days")

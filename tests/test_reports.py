@@ -220,3 +220,18 @@ def test_upsert_prefers_newer_source(spark, sf001, raw):
         if row["source"] == "report":
             assert row["new_cases"] == num(p.get("new_cases"))
     assert sum(1 for r in got.values() if r["source"] == "report") > 0
+
+
+def test_stream_jobs_on_a_stream_without_valid_reports(spark, scratch):
+    # Made-up deliveries: one truncated payload and one without a date.
+    folder = f"{scratch}/no-valid-{uuid.uuid4().hex}"
+    rows = [(1, dt.datetime(2022, 1, 2, 6, 0), '{"location": "A", "date": "2022-01-0'),
+            (2, dt.datetime(2022, 1, 2, 7, 0), '{"location": "A", "new_cases": 3}')]
+    spark.createDataFrame(rows, "report_id bigint, received_at timestamp, payload string").write.parquet(
+        f"{folder}/daily_reports.parquet")
+    assert streams.stream_daily_reports(spark, folder).count() == 0
+    assert streams.stream_latest_per_location(spark, folder).count() == 0
+    assert streams.stream_late_reports(spark, folder).count() == 0
+    assert streams.stream_weekly_cases(spark, folder).count() == 0
+    counts = streams.stream_report_counts(spark, folder).collect()
+    assert [(r["deliveries"], r["invalid"], r["distinct_payloads"]) for r in counts] == [(2, 2, 2)]
