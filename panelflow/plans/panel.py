@@ -82,13 +82,12 @@ def enrich(panel: DataFrame, attributes: DataFrame, how: str = "left") -> DataFr
     return j.select("continent", *S.FACT_LAYOUT, *S.MODELLED_ATTRIBUTES)
 
 
-def usable(df: DataFrame, before: str = S.FORECAST_START) -> DataFrame:
-    """Rows dated before ``before`` with a non-blank continent (roll-ups and unmatched rows out)."""
-    return df.where(
-        (F.col("date") < F.lit(before).cast("date"))
-        & F.col("continent").isNotNull()
-        & (F.trim(F.col("continent")) != "")
-    )
+def usable(df: DataFrame, before: str | None = S.FORECAST_START) -> DataFrame:
+    """Rows with a non-blank continent (roll-ups and unmatched rows out), dated before ``before`` if given."""
+    keep = F.col("continent").isNotNull() & (F.trim(F.col("continent")) != "")
+    if before is not None:
+        keep = keep & (F.col("date") < F.lit(before).cast("date"))
+    return df.where(keep)
 
 
 def modelling_rows(spark: SparkSession, folder: str, before: str = S.FORECAST_START) -> DataFrame:
