@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow import schema as S
-from panelflow.functions.values import parse_number, whole_number
+from panelflow.functions.values import parse_number, utc_date, whole_number
 from panelflow.sources import feed
 from panelflow.sources.tables import materialize, overwrite, read_table, replace_partitions, run_dir, shared_dir
 
@@ -77,6 +77,25 @@ def feed_revision_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_snapshot_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid landed file: its newest valid daily date and how many days it trails the landing day.
+
+    A snapshot should hold each location's history up to a day or three
+    before landing; a large lag flags a stale file.  Re-delivered files keep
+    their own rows.
+    """
+    files = feed.with_validity(read_feed(spark, folder)).where(F.col("valid"))
+    objs = feed.daily_objects(feed.records(files))
+    per = objs.groupBy("file_id", "landed_at").agg(
+        F.max("date").alias("newest_date"),
+        F.countDistinct("location").cast("bigint").alias("n_locations"),
+        F.count(F.lit(1)).cast("bigint").alias("n_objects"),
+    )
+    return per.select("file_id", "landed_at", "newest_date",
+                      F.datediff(utc_date("landed_at"), F.col("newest_date")).alias("lag_days"),
+                      "n_locations", "n_objects")
+
+
 def flatten_facts(objs: DataFrame, keys: list[str]) -> DataFrame:
     """One typed row per (location, date) from the latest-landed file holding it.
 

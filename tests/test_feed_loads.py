@@ -155,3 +155,13 @@ def test_feed_jobs_match_brute_force(spark, data_root, scale):
         assert r["new_cases"] == want
         if S.UNITS in r.asDict():
             assert r[S.UNITS] == o.get(S.UNITS)
+
+
+def test_snapshot_lag(spark, feed):
+    got = {r["file_id"]: (r["newest_date"], r["lag_days"], r["n_locations"], r["n_objects"])
+           for r in loads.feed_snapshot_lag(spark, feed).collect()}
+    # Files 1 and 4 carry the first snapshot, file 3 the second; the rest are unparsable.
+    assert set(got) == {1, 3, 4}
+    # Named locations only: Aland and World (Bland has no objects, XXX no location).
+    assert got[1] == (dt.date(2022, 3, 30), (T0.date() - dt.date(2022, 3, 30)).days, 2, 4)
+    assert got[3][0] == dt.date(2022, 3, 31) and got[3][2:] == (1, 4)
