@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from panelflow import schema as S
-from panelflow.functions.values import ISO_DATE_PATTERN, is_bad_number_text, iso_date, parse_number, whole_number
+from panelflow.functions.values import ISO_DATE_PATTERN, is_bad_number_text, iso_date, whole_number
 from panelflow.operators.joins import missing_keys
 from panelflow.operators.stats import long_format
 from panelflow.plans.panel import (
     compact_facts, entity_attributes, entity_dimension, enrich, latest_entities, read_entities, read_facts,
-    type_facts, latest_fact_versions,
 )
 from panelflow.sources.tables import overwrite, run_dir
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from panels import EDGE_ENTITIES, SNAP, edge_panel, write_tables
 from panelflow.functions.values import ratio
