@@ -235,3 +235,22 @@ def test_stream_jobs_on_a_stream_without_valid_reports(spark, scratch):
     assert streams.stream_weekly_cases(spark, folder).count() == 0
     counts = streams.stream_report_counts(spark, folder).collect()
     assert [(r["deliveries"], r["invalid"], r["distinct_payloads"]) for r in counts] == [(2, 2, 2)]
+
+
+def test_closed_weeks_are_emitted_once_with_final_totals(spark, sf001, scratch):
+    src, files = split_source(spark, sf001, scratch, parts=3)
+    out = f"{scratch}/weeks-{uuid.uuid4().hex}"
+    for chunk in (files[:1], files[1:2], files[2:]):
+        feed(spark, chunk, src)
+        streams._run(streams.run_weekly_cases(spark, src, out, max_files_per_trigger=1))
+    emitted = spark.read.parquet(f"{out}/weeks").collect()
+    keys = [(r["location"], r["week_start"]) for r in emitted]
+    assert len(keys) == len(set(keys)) and keys
+    final = {(r["location"], r["week_start"]): (r["new_cases"], r["n_days"])
+             for r in streams.weekly_totals(spark.read.parquet(f"{out}/days")).collect()}
+    for r in emitted:
+        assert final[(r["location"], r["week_start"])] == (r["new_cases"], r["n_days"])
+    now = spark.read.parquet(f"{sf001}/daily_reports.parquet").agg(F.max("received_at")).first()[0]
+    for (_, ws) in keys:
+        deadline = dt.datetime.combine(ws + dt.timedelta(days=21), dt.time(), UTC)
+        assert deadline <= now.astimezone(UTC)
