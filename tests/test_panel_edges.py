@@ -104,6 +104,7 @@ def test_population_rounds_half_away_from_zero(spark, scratch):
 
 
 def test_quarantine_of_bad_cells(spark, scratch):
+    # Made-up stored cells, some deliberately malformed.
     facts = [dict(location="A", date="2022-01-01", new_cases="n/a", total_cases=" 12 ", new_deaths="NaN",
                   icu_patients="", hosp_patients="1,5")]
     folder = write_tables(spark, scratch, facts, EDGE_ENTITIES)
