@@ -133,6 +133,9 @@ def entity_table(spark: SparkSession, folder: str, output: str | None = None) ->
 def initial_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Flatten every landed snapshot into the fact and location tables, both written in full.
 
+    The fact table has every known measure column, plus one column per new
+    key found in the daily objects (see ``feed.fact_columns``).
+
     Writes ``facts`` (partitioned by month), ``locations`` and
     ``quarantine`` under ``output`` and returns the facts table as written.
     """
@@ -143,7 +146,7 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     # table then read the parsed records as columnar Parquet.
     recs = materialize(feed.records(feed.first_deliveries(files)), "feed_records")
     objs = feed.daily_objects(recs)
-    keys = feed.measure_keys(objs)
+    keys = feed.fact_columns(objs)
     facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
     overwrite(facts, f"{out}/facts", partition_by=[MONTH])
     overwrite(entity_rows(recs), f"{out}/locations")

@@ -67,6 +67,11 @@ RATIOS = [
     ("icu_patient_ratio", "icu_patients", "hosp_patients"),
 ]
 
+# Daily feed keys that appeared later, outside the 42-column layout.  The
+# loads always write them (NULL until a snapshot carries them), after the 39
+# measures and before any other new key.
+LATER_FEED_MEASURES = ["excess_mortality", "new_people_vaccinated_smoothed"]
+
 ROLLING_FEATURE = "new_cases_avg_3g"
 TARGET = "TARGET"
 

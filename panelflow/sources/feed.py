@@ -75,3 +75,13 @@ def measure_keys(objs: DataFrame) -> list[str]:
     known = [k for k in S.MEASURES if k in keys]
     extra = sorted(k for k in keys if k not in S.MEASURES and k != S.UNITS)
     return known + extra + ([S.UNITS] if S.UNITS in keys else [])
+
+
+def fact_columns(objs: DataFrame) -> list[str]:
+    """Columns of a loaded fact table: every known measure (NULL where no
+    snapshot carries it), then keys first seen in these objects (sorted), then
+    ``tests_units``.  The table keeps a stable schema while new keys still
+    get their own column."""
+    known = S.MEASURES + S.LATER_FEED_MEASURES
+    seen = measure_keys(objs)
+    return known + [k for k in seen if k not in known and k != S.UNITS] + [S.UNITS]

@@ -80,9 +80,9 @@ def test_initial_load(spark, feed, scratch):
     assert facts[("Aland", dt.date(2022, 3, 31))]["excess_mortality"] is None
     assert facts[(None, dt.date(2022, 3, 30))]["new_cases"] == 7.0
     assert len(facts) == 5
-    cols = spark.read.parquet(f"{out}/facts").columns
-    assert [c for c in cols if c not in ("location", "date", "month")] == [
-        "new_cases", "total_deaths", "excess_mortality", "tests_units"]
+    cols = [c for c in spark.read.parquet(f"{out}/facts").columns if c not in ("location", "date", "month")]
+    assert cols == S.MEASURES + S.LATER_FEED_MEASURES + [S.UNITS]
+    assert facts[("Aland", dt.date(2022, 3, 29))]["stringency_index"] is None
     ents = {r["location"]: r for r in spark.read.parquet(f"{out}/locations").collect()}
     assert set(ents) == {"Aland", "World", "Bland"}
     assert ents["Aland"]["population"] == 1001 and ents["World"]["continent"] is None
