@@ -111,6 +111,38 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever file system holds it.  Callers pass only folders made in the same run."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+class Workspace:
+    """Intermediate tables of one run, in a new folder of the shared folder that goes when the run ends.
+
+    ``write`` stores a frame and reads it back, which cuts its lineage.  What
+    outlives the run must be written elsewhere (``materialize``) before the
+    ``with`` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.path = run_dir(spark, f"{job}_work")
+        self._tables = 0
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        remove_folder(self.spark, self.path)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self._tables += 1
+        path = f"{self.path}/{self._tables}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def stream_source_path(path: str) -> str:
     """Path usable by a file stream source: folders and globs as given, one file as a one-file glob."""
     local = path[len("file:"):] if path.startswith("file:") else path
