@@ -1,0 +1,12 @@
+"""Files that tasks write and read themselves, on any file system pyarrow can open."""
+
+from __future__ import annotations
+
+import re
+
+from pyarrow import fs
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
