@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import decontamination, language_id, token_store
+from panelflow.llm import decontamination, language_id, near_dedup, passages, token_store
 from panelflow.sources.tables import read_table, run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -49,3 +49,13 @@ def language(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.train(docs.where(~F.col("held_out")))
     return language_id.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 2-word shingles share at least 80% of their union."""
+    return near_dedup.near_duplicates(documents(spark, folder), words=2, percent=80)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share passages with other documents, and where."""
+    return passages.repeated_passages(documents(spark, folder))
