@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import decontamination, language_id, near_dedup, passages, token_store
+from panelflow.llm import (
+    decontamination, fuzzy_lines, language_id, mixing, near_dedup, passages, quality, secrets, token_store, warc)
 from panelflow.sources.tables import read_table, run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -59,3 +60,38 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share passages with other documents, and where."""
     return passages.repeated_passages(documents(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, as counts, spans and a digest of the spans of the three basic kinds."""
+    found = secrets.scan(documents(spark, folder), run_dir(spark, "secret_ledger"), key="doc_id")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the base rules and the quality classifier keep it."""
+    docs = documents(spark, folder)
+    model = quality.train(docs, read_table(spark, folder, "labels"))
+    return quality.assess(docs, model).select("doc_id", *quality.STATISTICS, "base_failed", "kept", "probability")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC files, read them back and return each record's type and payload digest."""
+    archives = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def surplus_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat near-identical lines of the corpus, and which of their lines are surplus."""
+    return fuzzy_lines.repeated_lines(documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus with small sources lifted, in shuffled order."""
+    return mixing.mix_sources(documents(spark, folder))

@@ -145,8 +145,11 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Write all documents in ascending doc_id order as token files in ``folder``; returns the manifest.
+def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, by_id: bool = True) -> DataFrame:
+    """Write all documents as token files in ``folder``; returns the manifest.
+
+    They stand in ascending doc_id order, or with ``by_id=False`` in the order
+    of ``docs``, for a corpus that has been shuffled already.
 
     Rows with the same doc_id are all written, ordered by a hash of their text.  NULL text is
     empty: such a document holds the end id alone.  Columns other than doc_id
@@ -176,8 +179,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [path],
                                               "n_docs": [len(writer.doc_ids)], "n_tokens": [n_tokens]})
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("tie"))
-    ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    if by_id:
+        ordered = ordered.withColumn("tie", F.xxhash64("text"))
+        ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
