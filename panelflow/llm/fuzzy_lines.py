@@ -63,34 +63,35 @@ def block_keys() -> F.Column:
 def candidate_pairs(distinct: DataFrame, work: Workspace) -> DataFrame:
     """Pairs (a, b) of line ids that share two blocks and differ in at most ``MOST_BITS`` bits."""
     keyed = distinct.select("line_id", "simhash", F.explode(block_keys()).alias("key"))
-    entry = F.struct("simhash", "line_id")
-    buckets = work.write(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("simhash").alias("low"), F.max("simhash").alias("high"))
-                         .where("size > 1"))
+    buckets = work.write(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     members = work.write(keyed.join(buckets, "key"))
     close = lambda left, right: F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= MOST_BITS
     small = members.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("key", F.col("line_id").alias("other_id"), F.col("simhash").alias("other_hash"))
     pairs = small.join(other, "key").where((F.col("line_id") < F.col("other_id")) & close("simhash", "other_hash")).select(
         F.col("line_id").alias("a"), F.col("other_id").alias("b"))
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    for end, pick in (("low", F.min), ("high", F.max)):
-        centre = work.write(large.where(F.col("simhash") == F.col(end)).groupBy("key").agg(pick("line_id").alias("centre")))
-        pairs = pairs.union(large.where(close("simhash", end)).join(centre, "key").where("line_id <> centre").select(
-            F.least("line_id", "centre"), F.greatest("line_id", "centre")))
+    large = members.where(F.col("size") > SMALL_BUCKET).select("key", "line_id", "simhash")
+    for pick in (F.min_by, F.max_by):
+        centres = work.write(large.groupBy("key").agg(pick(F.struct("line_id", "simhash"), "simhash").alias("centre"))
+                             .select("key", F.col("centre.line_id").alias("centre"), F.col("centre.simhash").alias("centre_hash")))
+        pairs = pairs.union(large.join(centres, "key").where((F.col("line_id") != F.col("centre")) & close("simhash", "centre_hash"))
+                            .select(F.least("line_id", "centre"), F.greatest("line_id", "centre")))
     return pairs.distinct()
 
 
 def edit_similar(a: str, b: str, percent: int) -> F.Column:
     """Whether the edit distance is within ``100 - percent`` % of the longer text.
 
-    The distance is searched up to a bound for the text's length class, which
-    keeps very long lines affordable.
+    The search stops at a literal bound, and its cost grows with that bound, so
+    each length class has its own.
     """
     longer = f"greatest(char_length({a}), char_length({b}))"
     shorter = f"least(char_length({a}), char_length({b}))"
-    classes = " ".join(f"WHEN {longer} <= {size} THEN levenshtein({a}, {b}, {size * (100 - percent) // 100 + 1})" for size in (100, 400, 2000, 10_000, 50_000))
-    distance = f"CASE {classes} ELSE levenshtein({a}, {b}) END"
-    return F.expr(f"100 * {shorter} >= {percent} * {longer} AND ({distance}) BETWEEN 0 AND (100 - {percent}) * {longer} / 100")
+    sizes = [int(40 * 1.25 ** k) for k in range(36)]
+    classes = " ".join(f"WHEN {longer} <= {size} THEN levenshtein({a}, {b}, {size * (100 - percent) // 100 + 1})" for size in sizes)
+    # Beyond its bound levenshtein gives -1, which the mask turns into the largest integer.
+    distance = f"(CASE {classes} ELSE levenshtein({a}, {b}) END) & {(1 << 31) - 1}"
+    return F.expr(f"100 * {shorter} >= {percent} * {longer} AND 100L * ({distance}) <= (100 - {percent}) * {longer}")
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
