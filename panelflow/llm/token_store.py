@@ -107,7 +107,9 @@ class WordEncoder:
     """
 
     PIECES = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-    MOST_WORDS = 1_000_000
+    # Remembered words and pieces take about 200 bytes each in every Python worker.
+    MOST_WORDS = 300_000
+    MOST_PIECES = 600_000
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -122,7 +124,7 @@ class WordEncoder:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > self.MOST_WORDS:
             self.words = {"": b""}
-        if len(self.pieces) > self.MOST_WORDS:
+        if len(self.pieces) > self.MOST_PIECES:
             self.pieces = {"": b""}
         new = set().union(*split).difference(self.words)
         matches = {word: m for word in new if (m := self.PIECES.fullmatch(word))}
