@@ -20,11 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_decimal_text(c) -> Column:
-    """True when the text is a decimal number (after trimming)."""
-    return _col(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_number(c) -> Column:
     """Text (or a JSON number token) to double.
 
@@ -36,11 +31,6 @@ def parse_number(c) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
 
 
-def nan_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def is_bad_number_text(c) -> Column:
     """A cell that is present but neither a number, 'NaN' (any case) nor blank."""
     c = _col(c)
@@ -85,23 +75,18 @@ def ratio(numerator, denominator, digits: int = 5) -> Column:
     )
 
 
-def replace_infinite(c) -> Column:
-    """+-Infinity becomes 0; other values unchanged."""
-    c = _col(c)
-    return F.when(F.abs(c) == F.lit(float("inf")), F.lit(0.0)).otherwise(c)
-
-
 def is_json_object(c) -> Column:
-    """True when the text is exactly one JSON object (no trailing content).
+    """True when the text is exactly one JSON object, its first key in double quotes, with no trailing content.
 
     ``from_json`` stops after the first value, so trailing garbage would slip
-    through.  Wrapping the text as ``[text,1]`` and asking for the array length
-    catches it: a valid object gives 2, trailing tokens give NULL or another
-    length.  The tokenizer skips nested values, so this costs one fast scan.
+    through.  Here the text stands in two arrays: ``[text]`` must have one
+    element and ``[text,1]`` two.  Trailing text that closes the first array
+    early leaves the second too short, and more values make the first too long.
     """
     c = _col(c)
-    n = F.json_array_length(F.concat(F.lit("["), c, F.lit(",1]")))
-    return F.coalesce((n == 2) & c.rlike(r"^\s*\{"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), c, F.lit(",1]")))
+    return F.coalesce(c.rlike(r'^\s*\{\s*["}]') & (followed == 2) & (alone == 1), F.lit(False))
 
 
 def utc_date(ts) -> Column:

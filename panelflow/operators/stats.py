@@ -1,19 +1,14 @@
 """Distributed descriptive statistics.
 
-Every statistic here is an aggregation that Spark can pre-aggregate map-side.
-Exact quantiles avoid Spark's holistic ``percentile`` (which gathers all
-distinct values of a group into one task): an approximate sketch brackets each
-order statistic, then only the values inside that narrow bracket are
-collected.  With the default accuracy (rank error at most n / 1000) the
-bracket holds about 0.6% of a group around each quantile, so a group of a
-billion values sends a few million values to one task instead of a billion.
+Every statistic here is an aggregation that Spark can pre-aggregate map-side,
+or a search in a distributed sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.operators.joins import attach_row, fits_broadcast
@@ -35,86 +30,51 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
-                    extra: Sequence[Column] = (), materialize: bool = True) -> DataFrame:
+                    names: Sequence[str] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Exact linearly interpolated quantiles per group.
 
     The quantile at p sits at 0-based position (n - 1) * p of the sorted
     non-null values, interpolating between neighbours (1, 2, 3, 10 gives
     1.75, 2.5, 4.75 for p = 0.25, 0.5, 0.75).  Returns groups, ``n``, one
     column per probability and the ``extra`` aggregates (over column ``_x``,
-    the value as double), which ride along in the first pass.
-
-    Pass 1 computes n and, per p, sketch values at p -/+ 3/accuracy.  Pass 2
-    counts values below the bracket and collects only the bracket, plus the
-    nearest value on either side.  A bracket that misses its rank (which the
-    sketch's error bound rules out) raises instead of returning a wrong value.
-    With ``materialize`` the (group, value) rows are written once to the
-    shared folder, so the two passes do not recompute their input.
+    the value as double).
+
+    Equal values are counted first.  The distinct values are then sorted over
+    all tasks by range, the ranges' totals tell which range holds a sought
+    position, and only those ranges are searched.  No group's values ever meet
+    in one task or array.
     """
-    groups = list(groups)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    delta = 3.0 / accuracy
-    bounds = []
-    for p in probs:
-        bounds += [max(0.0, p - delta), min(1.0, p + delta)]
     vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    if materialize:
-        vals = write_once(vals, "quantile_input")
-    sketch = vals.groupBy(*groups).agg(
-        F.count("_x").alias("_n"),
-        F.percentile_approx("_x", bounds, accuracy).alias("_b"),
-        *extra,
-    )
-    sk = F.broadcast(sketch) if fits_broadcast(sketch) else sketch
-    joined = (vals.join(sk.select(*groups, "_n", "_b"), on=groups, how="inner") if groups
-              else attach_row(vals, sketch.select("_n", "_b")))
-    aggs = [F.first("_n").alias("_n")]
-    for i in range(len(probs)):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        x = F.col("_x")
-        aggs += [
-            F.sum((x < lo).cast("long")).alias(f"_clo{i}"),
-            F.sum((x <= hi).cast("long")).alias(f"_chi{i}"),
-            F.max(F.when(x < lo, x)).alias(f"_below{i}"),
-            F.min(F.when(x > hi, x)).alias(f"_above{i}"),
-            F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_band{i}"),
-        ]
-    per = joined.groupBy(*groups).agg(*aggs)
-
-    def at_rank(i: int, k: Column) -> Column:
-        clo, chi = F.col(f"_clo{i}"), F.col(f"_chi{i}")
-        return (
-            F.when(k == clo, F.col(f"_below{i}"))
-            .when(k == chi + 1, F.col(f"_above{i}"))
-            .when((k > clo) & (k <= chi), F.element_at(F.col(f"_band{i}"), (k - clo).cast("int")))
-            .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")))
-        )
-
-    outs = []
-    n = F.col("_n")
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = (n - 1).cast("double") * F.lit(float(p))
-        k1 = F.floor(pos).cast("long") + 1
-        k2 = F.least(k1 + 1, n)
-        frac = pos - F.floor(pos)
-        v1 = at_rank(i, k1)
-        q = F.when(frac == 0, v1).otherwise(_lerp(v1, at_rank(i, k2), frac))
-        outs.append(q.alias(name))
-    result = per.select(*groups, n.alias("n"), *outs)
-    extra_names = [c for c in sketch.columns if c not in groups and c not in ("_n", "_b")]
-    if not extra_names:
-        return result
-    extras = sketch.select(*groups, *extra_names)
-    return result.join(extras, on=groups, how="inner") if groups else attach_row(result, extras)
-
-
-def describe(long_df: DataFrame, group: str = "measure", value: str = "value",
-             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """count, mean, sample std, min, q1, median, q3, max per group of a long frame (two passes)."""
+    # A group column of its own stands in when there are no groups.
+    keys = list(groups) or ["_all"]
+    vals = write_once(vals if groups else vals.withColumn("_all", F.lit(0)), "quantile_input")
+    counts = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranges = write_once(counts.repartitionByRange(*keys, "_x").withColumn("_range", F.spark_partition_id()), "quantile_ranges")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"))
+    sizes = sizes.withColumns({"_before": F.coalesce(F.sum("_size").over(earlier), F.lit(0)),
+                               "n": F.sum("_size").over(Window.partitionBy(*keys))})
+    place = [(F.col("n") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    ranks = [F.least(F.floor(pos).cast("long") + step, F.col("n")) for pos in place for step in (1, 2)]
+    sought = write_once(sizes.select(*keys, "_range", "_before", "_size", F.posexplode(F.array(*ranks)).alias("_slot", "_rank"))
+                        .where("_rank > _before AND _rank <= _before + _size").drop("_size"), "quantile_ranks")
+    running = Window.partitionBy(*keys, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    searched = ranges.join(sought.select(*keys, "_range").distinct(), [*keys, "_range"]).withColumn("_upto", F.sum("_c").over(running))
+    found = searched.join(sought, [*keys, "_range"]).where("_rank > _before + _upto - _c AND _rank <= _before + _upto")
+    slots = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_slot") == k, F.col("_x"))).alias(f"_v{k}") for k in range(len(ranks))])
+    summary = vals.groupBy(*keys).agg(F.count("_x").alias("n"), *extra)
+    quantiles = [_lerp(F.col(f"_v{2 * k}"), F.col(f"_v{2 * k + 1}"), pos - F.floor(pos)).alias(name)
+                 for k, (pos, name) in enumerate(zip(place, names))]
+    others = [c for c in summary.columns if c not in (*keys, "n")]
+    return summary.join(slots, keys).select(*groups, "n", *quantiles, *others)
+
+
+def describe(long_df: DataFrame, group: str = "measure", value: str = "value") -> DataFrame:
+    """count, mean, sample std, min, q1, median, q3, max per group of a long frame."""
     x = F.col("_x")
     extra = [F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
-    qs = exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy, extra)
+    qs = exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], extra)
     return qs.select(group, "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
@@ -169,7 +129,7 @@ def least_squares(df: DataFrame, y: str, x: str) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def histogram(df: DataFrame, value: str) -> DataFrame:
     """Equal-width histogram with the automatic bin rule, empty bins included.
 
     Width is the smaller of Sturges, R / (ceil(log2 n) + 1), and
@@ -179,8 +139,8 @@ def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> Da
     so nothing passes through the driver.
     """
     vals = write_once(df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()), "histogram_input")
-    st = exact_quantiles(vals, [], "x", [0.25, 0.75], ["q1", "q3"], accuracy,
-                         [F.min("_x").alias("mn"), F.max("_x").alias("mx")], materialize=False)
+    st = exact_quantiles(vals, [], "x", [0.25, 0.75], ["q1", "q3"],
+                         [F.min("_x").alias("mn"), F.max("_x").alias("mx")])
     r = F.col("mx") - F.col("mn")
     n = F.col("n").cast("double")
     sturges = r / (F.ceil(F.log2(n)) + 1)
@@ -209,10 +169,10 @@ def histogram(df: DataFrame, value: str, accuracy: int = DEFAULT_ACCURACY) -> Da
     )
 
 
-def box_stats(long_df: DataFrame, group: str = "measure", value: str = "value",
-              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_stats(long_df: DataFrame, group: str = "measure", value: str = "value") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier counts per group."""
-    qs = exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
+    long_df = write_once(long_df.select(group, value), "box_input")
+    qs = write_once(exact_quantiles(long_df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"]), "box_quartiles")
     fences = qs.select(group, "q1", "median", "q3",
                        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
@@ -225,8 +185,3 @@ def box_stats(long_df: DataFrame, group: str = "measure", value: str = "value",
         F.sum((~inside).cast("long")).alias("n_outliers"),
     )
 
-
-def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Attach a 1-based rank by the given total order (a global sort)."""
-    from pyspark.sql import Window
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))

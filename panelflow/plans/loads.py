@@ -15,16 +15,7 @@ from pyspark.sql import functions as F
 from panelflow import schema as S
 from panelflow.functions.values import parse_number, utc_date, whole_number
 from panelflow.sources import feed
-from panelflow.sources.tables import materialize, overwrite, read_table, replace_partitions, run_dir, shared_dir
-
-MONTH = "month"
-# Measures every daily load writes, even on a day whose objects lack them,
-# so the table keeps a stable schema; other keys seen that day follow.
-CORE_DAILY_KEYS = ["new_cases", "total_cases", "new_deaths", "total_deaths"]
-
-
-def month_of(date_col: str):
-    return F.date_format(F.col(date_col), "yyyy-MM")
+from panelflow.sources.tables import materialize, overwrite, read_table, run_dir
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +32,7 @@ def quarantine_bad_files(spark: SparkSession, folder: str, output: str | None =
 def read_keyed_json(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (valid file, top-level key) with its static attributes and history length."""
     files = feed.with_validity(read_feed(spark, folder)).where(F.col("valid"))
-    recs = feed.records(files)
+    recs = feed.records(feed.with_quoted_numbers(files, "population"), feed.COUNTED_SCHEMA)
     data = F.col("rec.data")
     return recs.select(
         "file_id", "code",
@@ -125,7 +116,7 @@ def entity_rows(recs: DataFrame) -> DataFrame:
 def entity_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and write the location table from the feed (overwriting), returning it."""
     out = output or run_dir(spark, "entity_table")
-    recs = feed.records(feed.first_deliveries(read_feed(spark, folder)))
+    recs = feed.records(feed.first_deliveries(read_feed(spark, folder)), feed.ATTRIBUTE_SCHEMA)
     overwrite(entity_rows(recs), out)
     return spark.read.parquet(out)
 
@@ -136,7 +127,7 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     The fact table has every known measure column, plus one column per new
     key found in the daily objects (see ``feed.fact_columns``).
 
-    Writes ``facts`` (partitioned by month), ``locations`` and
+    Writes ``facts`` (partitioned by date), ``locations`` and
     ``quarantine`` under ``output`` and returns the facts table as written.
     """
     out = output or run_dir(spark, "initial_load")
@@ -147,57 +138,29 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     recs = materialize(feed.records(feed.first_deliveries(files)), "feed_records")
     objs = feed.daily_objects(recs)
     keys = feed.fact_columns(objs)
-    facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
-    overwrite(facts, f"{out}/facts", partition_by=[MONTH])
+    overwrite(flatten_facts(objs, keys), f"{out}/facts", partition_by=["date"])
     overwrite(entity_rows(recs), f"{out}/locations")
     return spark.read.parquet(f"{out}/facts").select("location", "date", *keys)
 
 
 def load_day(spark: SparkSession, files: DataFrame, day: str, facts_path: str, quarantine_path: str) -> DataFrame:
-    """Load one day's facts from the snapshots into the month-partitioned facts table.
-
-    The day's month is rebuilt from the stored rows of other days plus the
-    new rows and written back with dynamic partition overwrite, so only that
-    month's files change, rows of other days are kept as stored and a rerun
-    leaves the table as after one run.  The merged month is written to the
-    shared folder first, because a job cannot overwrite the files it is
-    reading.  The location table is not touched.
+    """Load one day's facts from the snapshots into the facts table, and return them.
+
+    The table is partitioned by date, so the load overwrites that day's folder
+    and touches no other, also when the snapshots hold nothing for the day.  A
+    load that stops midway leaves its own day incomplete until it runs again.
+    The location table is not touched.
     """
     overwrite(feed.invalid_files(files), quarantine_path)
     objs = feed.daily_objects(feed.records(feed.first_deliveries(files)))
     objs = materialize(objs.where(F.col("date") == F.lit(day).cast("date")), "daily_objects")
-    seen = feed.measure_keys(objs)
-    keys = CORE_DAILY_KEYS + [k for k in seen if k not in CORE_DAILY_KEYS and k != S.UNITS] + [S.UNITS]
-    facts = flatten_facts(objs, keys).withColumn(MONTH, month_of("date"))
-    month = day[:7]
-    stored = _read_if_exists(spark, facts_path)
-    if stored is not None:
-        keep = stored.where((F.col(MONTH) == month) & (F.col("date") != F.lit(day).cast("date")))
-        merged = materialize(keep.unionByName(facts, allowMissingColumns=True), "daily_load_month")
-    else:
-        merged = facts
-    replace_partitions(merged, facts_path, [MONTH])
-    return facts.drop(MONTH)
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
-def daily_load(spark: SparkSession, folder: str, day: str = "2022-06-15", output: str | None = None) -> DataFrame:
-    """Load one day into a facts table (twice, to show the rerun changes nothing) and return that day."""
+    keys = feed.fact_columns(objs)
+    overwrite(flatten_facts(objs, keys).drop("date"), f"{facts_path}/date={day}")
+    loaded = spark.read.parquet(f"{facts_path}/date={day}")
+    return loaded.select("location", F.lit(day).cast("date").alias("date"), *keys)
+
+
+def daily_load(spark: SparkSession, folder: str, day: str = "2021-05-03", output: str | None = None) -> DataFrame:
+    """Load one day of the landed snapshots into the facts table under ``output`` and return that day."""
     out = output or run_dir(spark, "daily_load")
-    shared_dir(spark)
-    files = read_feed(spark, folder)
-    for _ in range(2):
-        facts = load_day(spark, files, day, f"{out}/facts", f"{out}/quarantine")
-    stored = _read_if_exists(spark, f"{out}/facts")
-    if stored is None:
-        return facts
-    stored = stored.where(F.col("date") == F.lit(day).cast("date"))
-    return stored.select(*facts.columns)
+    return load_day(spark, read_feed(spark, folder), day, f"{out}/facts", f"{out}/quarantine")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelflow import schema as S
 from panelflow.functions.values import utc_midnight
-from panelflow.plans.panel import compact_facts, read_facts
+from panelflow.operators.versions import latest_per_key
+from panelflow.plans.store import compact_fact_store
 from panelflow.sources.reports import extra_payload_keys, latest_per_pair, parse_reports
-from panelflow.sources.tables import read_table, run_dir, overwrite
-from panelflow.sources.upsert import upsert
+from panelflow.sources.tables import append, materialize, read_collection, read_if_exists, read_table, run_dir
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -54,39 +54,37 @@ def approx_distinct_locations_per_date(spark: SparkSession, folder: str, rsd: fl
 COUNTS = ["new_cases", "total_cases", "new_deaths", "total_deaths"]
 
 
-def merge_reports(store: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per (location, date) in either input: report figures when newer than the stored version, else stored.
+def current_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The latest version of each (location, date) in a compacted store that reports have been merged into."""
+    facts = read_collection(spark, facts_path)
+    source = F.coalesce(F.col("source"), F.lit("store")) if "source" in facts.columns else F.lit("store")
+    return latest_per_key(facts.withColumn("source", source), ["location", "date"], ["snapshot_at"])
 
-    ``store`` has location, date, snapshot_at and the counts; ``reports`` has
-    the latest report per pair with received_at and the counts.
+
+def report_versions(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """New versions of stored rows for the reports that are newer than them, or that the store lacks.
+
+    Only the four counts come from the report; the other columns stay as stored.
     """
-    s = store.select("location", "date", "snapshot_at", *[F.col(c).alias(f"s_{c}") for c in COUNTS])
-    r = reports.select("location", "date", "received_at", *[F.col(c).alias(f"r_{c}") for c in COUNTS])
-    j = s.join(r, on=["location", "date"], how="full_outer")
-    use_report = F.col("received_at").isNotNull() & (F.col("snapshot_at").isNull() | (F.col("received_at") > F.col("snapshot_at")))
-    return j.select("location", "date",
-                    *[F.when(use_report, F.col(f"r_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in COUNTS],
-                    F.when(use_report, F.lit("report")).otherwise(F.lit("store")).alias("source"),
-                    F.when(use_report, F.col("received_at")).otherwise(F.col("snapshot_at")).alias("updated_at"))
+    new = reports.select("location", "date", "received_at", *[F.col(c).alias(f"new_{c}") for c in COUNTS])
+    newer = new.join(stored, ["location", "date"], "left").where("snapshot_at IS NULL OR received_at > snapshot_at")
+    kept = [F.col(f"new_{c}").alias(c) if c in COUNTS else F.col(c) for c in [*S.MEASURES, S.UNITS]]
+    return newer.select("location", "date", *kept, F.col("received_at").alias("snapshot_at"), F.lit("report").alias("source"),
+                        F.date_format("date", "yyyy-MM").alias("month"))
 
 
 def upsert_reports_into_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the latest report figures into the compacted fact store in place.
+    """Merge the latest report figures into the compacted fact store under ``output``.
 
-    The compacted store is written month-partitioned; the merge rewrites only
-    the months that reports touch, and rows without reports stay as stored.
+    The store is compacted first if ``output`` holds none.  Newer figures are
+    appended as new versions of their rows to the months they belong to, and
+    readers take the latest version, so no stored file is ever replaced and a
+    merge that is stopped and repeated changes nothing.
     """
     out = output or run_dir(spark, "upsert_reports_into_facts")
-    store = compact_facts(read_facts(spark, folder)).select("location", "date", "snapshot_at", *COUNTS)
-    table = store.select("location", "date", *COUNTS, F.lit("store").alias("source"),
-                         F.col("snapshot_at").alias("updated_at"))
-    overwrite(table.withColumn("month", F.date_format("date", "yyyy-MM")), out, partition_by=["month"])
-    valid = parse_reports(read_reports(spark, folder)).where("valid")
-    latest = latest_per_pair(valid, COUNTS)
-    stored = spark.read.parquet(out)
-    touched = stored.join(latest.select(F.date_format("date", "yyyy-MM").alias("month")).distinct(),
-                          on="month", how="left_semi")
-    merged = merge_reports(touched.withColumnRenamed("updated_at", "snapshot_at"), latest)
-    upsert(spark, merged.withColumn("month", F.date_format("date", "yyyy-MM")), out,
-           keys=["location", "date"], partition_col="month")
-    return spark.read.parquet(out).select("location", "date", *COUNTS, "source")
+    if read_if_exists(spark, f"{out}/facts") is None:
+        compact_fact_store(spark, folder, output=out)
+    latest = latest_per_pair(parse_reports(read_reports(spark, folder)).where("valid"), COUNTS)
+    versions = materialize(report_versions(current_facts(spark, f"{out}/facts").drop("month", "source"), latest), "report_versions")
+    append(versions, f"{out}/facts", partition_by=["month"])
+    return current_facts(spark, f"{out}/facts").select("location", "date", *COUNTS, "source")

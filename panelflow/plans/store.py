@@ -23,18 +23,18 @@ from panelflow.sources.tables import overwrite, run_dir
 def compact_fact_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Compact the append-only fact store into one typed row per (location, date).
 
-    Rows without a location or with a date that is not ISO text are written
-    to a quarantine table; the rest keep their latest version (see
+    Rows without a location or with a date that is no ISO calendar day are
+    written to a quarantine table; the rest keep their latest version (see
     ``latest_fact_versions``).  ``excess_mortality`` is outside the 42-column
     fact layout and dropped.  The compacted table replaces the previous one,
     partitioned by month so later jobs prune by date.
     """
     out = output or run_dir(spark, "compact_fact_store")
     facts = read_facts(spark, folder)
-    good = F.col("location").isNotNull() & F.coalesce(F.col("date").rlike(ISO_DATE_PATTERN), F.lit(False))
+    good = F.col("location").isNotNull() & iso_date("date").isNotNull()
     bad = facts.where(~good)
     overwrite(bad, f"{out}/quarantine")
-    compacted = compact_facts(facts.where(good)).where(F.col("date").isNotNull())
+    compacted = compact_facts(facts.where(good))
     table = compacted.select("location", "date", *S.MEASURES, S.UNITS, "snapshot_at")
     overwrite(table.withColumn("month", F.date_format("date", "yyyy-MM")), f"{out}/facts", partition_by=["month"])
     return table.sparkSession.read.parquet(f"{out}/facts").select(
@@ -53,9 +53,15 @@ def cast_population(spark: SparkSession, folder: str) -> DataFrame:
                     whole_number("population").alias("population"))
 
 
-def cast_measures_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored measure cell that is not a number, 'NaN' or blank: one row per bad cell."""
+def cast_measures_strict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every stored measure cell that is not a number, 'NaN' or blank: one row per bad cell.
+
+    The stored rows that hold such cells are written in full to ``output``, the quarantine.
+    """
+    out = output or run_dir(spark, "cast_measures_strict")
     facts = read_facts(spark, folder)
+    overwrite(facts.where(F.exists(F.array(*S.MEASURES), is_bad_number_text)), out)
+    facts = spark.read.parquet(out)
     cells = long_format(facts, ["location", "date", "snapshot_at"], S.MEASURES, "column", "value")
     return cells.where(is_bad_number_text("value")).select("location", "date", "snapshot_at", "column", "value")
 

@@ -2,8 +2,7 @@
 
 Each value is a location record with static attributes and ``data``, a list
 of sparse daily objects.  Bodies are parsed once with a fixed schema: the
-attributes and every daily value are read as text (numbers keep their JSON
-token, e.g. ``1.2345E7``), so drifting keys and mixed number/text values
+attributes and every daily value are read as text, so drifting keys and mixed number/text values
 survive and are typed later by ``panelflow.functions.values``.
 
 A single body cannot be split, so parallelism comes from the number of
@@ -18,13 +17,14 @@ from pyspark.sql import functions as F
 from panelflow import schema as S
 from panelflow.functions.values import is_json_object, iso_date
 from panelflow.operators.joins import join_dimension
+from panelflow.sources.tables import materialize
 
 RECORD_FIELDS = ["continent", "location", "population"] + S.STATIC_ATTRIBUTES
-RECORD_SCHEMA = (
-    "map<string, struct<"
-    + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS)
-    + ", `data`: array<map<string, string>>>>"
-)
+_ATTRIBUTES = ", ".join(f"`{f}`: string" for f in RECORD_FIELDS)
+RECORD_SCHEMA = f"map<string, struct<{_ATTRIBUTES}, `data`: array<map<string, string>>>>"
+# For jobs that need no daily values: histories are skipped, or counted without reading their objects.
+ATTRIBUTE_SCHEMA = f"map<string, struct<{_ATTRIBUTES}>>"
+COUNTED_SCHEMA = f"map<string, struct<{_ATTRIBUTES}, `data`: array<struct<`date`: string>>>>"
 
 
 def with_validity(files: DataFrame, body: str = "body") -> DataFrame:
@@ -41,20 +41,26 @@ def invalid_files(files: DataFrame) -> DataFrame:
 def first_deliveries(files: DataFrame) -> DataFrame:
     """Valid files with exact re-deliveries removed (the earliest landing of each body is kept).
 
-    Only (file id, landing time, body hash) rows are shuffled to find the
-    copies; the bodies themselves stay where they were read.
+    One pass over the bodies checks and hashes them, and only (file id,
+    landing time, hash) rows are shuffled to find the copies.  The ids of the
+    kept files are written once, so callers read the bodies once more at most.
     """
-    valid = with_validity(files).where(F.col("valid")).drop("valid")
+    valid = with_validity(files).where(F.col("valid"))
     ids = valid.select("file_id", "landed_at", F.sha2("body", 256).alias("_h"))
     keep = ids.groupBy("_h").agg(F.min(F.struct("landed_at", "file_id")).alias("_k")).select(
         F.col("_k.file_id").alias("file_id"))
-    return join_dimension(valid, keep, on="file_id", how="left_semi")
+    return join_dimension(files, materialize(keep, "feed_files"), on="file_id", how="left_semi")
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """One row per (file, top-level key): file_id, landed_at, code and the parsed record."""
-    parsed = files.select("file_id", "landed_at", F.explode(F.from_json("body", RECORD_SCHEMA)).alias("code", "rec"))
-    return parsed
+    return files.select("file_id", "landed_at", F.explode(F.from_json("body", schema)).alias("code", "rec"))
+
+
+def with_quoted_numbers(files: DataFrame, key: str) -> DataFrame:
+    """Bodies with the numbers of one attribute in quotes, which makes Spark return their text as written."""
+    number = rf'("{key}"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+    return files.withColumn("body", F.regexp_replace("body", number, '$1"$2"'))
 
 
 def daily_objects(recs: DataFrame) -> DataFrame:

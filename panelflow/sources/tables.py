@@ -12,6 +12,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,6 +43,16 @@ def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", drop_i
     return df.where(where) if where is not None else df
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` with the columns of all its files, or None if nothing has been written there."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
     """Append rows to a collection (the store only ever grows)."""
     w = df.write.format(fmt).mode("append").options(**options)
@@ -79,14 +90,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
-    This is ``spark.checkpoint.dir`` as set on the session.  When the
-    session has none (a local run), a folder under the session's warehouse
-    directory is registered as the checkpoint folder and used.
+    This is ``spark.checkpoint.dir`` as set on the session.  A local session
+    without one gets a folder under its warehouse directory; on a cluster that
+    could be a disk of the driver alone, so there the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_panelflow_checkpoints"
         spark.sparkContext.setCheckpointDir(base)

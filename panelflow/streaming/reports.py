@@ -1,16 +1,17 @@
 """Structured Streaming jobs over the daily report stream.
 
-Every job reads the stream in arrival order, keeps its progress in a
-checkpoint folder and writes with idempotent sinks, so a query stopped at any
-point and restarted resumes without losing or repeating a report:
-
-* file sinks (append) are exactly-once by Spark's own commit log;
-* ``foreachBatch`` sinks merge by key or replace their own batch partition,
-  so a retried micro-batch rewrites the same rows.
+Every job reads the stream in arrival order and keeps its progress in a
+checkpoint folder.  A micro-batch is reduced on its own and stored as one
+partition, named after its ``batch_id``; stored partitions are never merged or
+rewritten by later batches.  The current table is resolved on read, where the
+latest version of each key wins.  So a query that stops at any point and
+restarts repeats at most its last batch, which replaces its own partition, and
+a report counts however late it arrives.
 
 Each ``run_*`` function starts one query over a source path and returns the
-query handle; the job functions run it to the end of the available input
-(``availableNow``) and return the resulting table.
+query handle.  The function beside it reads the table as it stands.  The job
+functions run a query to the end of the available input (``availableNow``) and
+return that table.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from panelflow.functions.values import utc_date, utc_midnight
 from panelflow.operators.joins import attach_row
 from panelflow.operators.versions import latest_per_key
 from panelflow.sources.reports import REPORT_SCHEMA, latest_per_pair, parse_reports
-from panelflow.sources.tables import replace_partitions, run_dir, shared_dir, stream_source_path, table_path
-from panelflow.sources.upsert import read_if_exists, upsert
+from panelflow.sources.tables import read_if_exists, replace_partitions, run_dir, stream_source_path, table_path
 
-DAY_MICROS = 86_400_000_000
+BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,13 +37,13 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return r.parquet(stream_source_path(source))
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict, **sink):
-    w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink):
+    w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     if "foreach_batch" in sink:
-        w = w.foreachBatch(sink["foreach_batch"]).outputMode(sink.get("mode", "append"))
+        w = w.foreachBatch(sink["foreach_batch"])
     else:
-        w = w.format("parquet").option("path", sink["path"]).outputMode("append")
-    return w.start()
+        w = w.format("parquet").option("path", sink["path"])
+    return w.outputMode("append").start()
 
 
 def _run(query) -> None:
@@ -52,113 +52,109 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as its own partition; a repeated batch replaces what it wrote before."""
+    replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
+
+
+def stored(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """All stored batches, or ``empty`` when no batch has stored a row yet."""
+    found = read_if_exists(spark, path)
+    return empty if found is None else found.drop(BATCH)
+
+
+def _no_reports(spark: SparkSession) -> DataFrame:
+    return parse_reports(spark.createDataFrame([], REPORT_SCHEMA))
+
+
 # -- upsert of daily reports ------------------------------------------------
 
+FACT_COLUMNS = [*S.REPORT_MEASURES, S.UNITS]
+
+
 def run_daily_reports(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None):
-    """Upsert valid reports into ``out/facts`` by (location, date); invalid ones to ``out/quarantine``.
+    """Store each batch's latest valid report per (location, date) in ``out/facts``, invalid ones in ``out/quarantine``."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_reports(batch).persist()
+        store_batch(parsed.where(~F.col("valid")).select("report_id", "received_at", "payload"), f"{out}/quarantine", batch_id)
+        store_batch(latest_per_pair(parsed.where("valid"), FACT_COLUMNS), f"{out}/facts", batch_id)
+        parsed.unpersist()
 
-    Within a batch and against the table, the report with the latest
-    received_at (ties: greater report_id) wins, however late it arrives.
-    """
-    shared_dir(spark)
-    cols = S.REPORT_MEASURES + [S.UNITS]
+    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint", trigger, foreach_batch=keep)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_reports(batch)
-        bad = parsed.where(~F.col("valid")).select("report_id", "received_at", "payload",
-                                                   F.lit(batch_id).alias("batch_id"))
-        replace_partitions(bad, f"{out}/quarantine", ["batch_id"])
-        latest = latest_per_pair(parsed.where("valid"), cols)
-        upsert(spark, latest.withColumn("month", F.date_format("date", "yyyy-MM")), f"{out}/facts",
-               keys=["location", "date"], partition_col="month", prefer=["received_at", "report_id"])
 
-    q = _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint",
-               trigger or {"availableNow": True}, foreach_batch=merge)
-    return q
+def daily_reports(spark: SparkSession, out: str) -> DataFrame:
+    """One row per (location, date): the report with the latest received_at, ties to the greater report_id."""
+    facts = latest_per_pair(stored(spark, f"{out}/facts", _no_reports(spark)), FACT_COLUMNS)
+    return facts.select("location", "date", *FACT_COLUMNS, "received_at")
 
 
 def stream_daily_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Continuously upsert arriving reports into a facts table keyed by (location, date)."""
     out = output or run_dir(spark, "stream_daily_reports")
     _run(run_daily_reports(spark, table_path(folder, "daily_reports"), out))
-    cols = ["location", "date", *S.REPORT_MEASURES, S.UNITS, "received_at"]
-    facts = read_if_exists(spark, f"{out}/facts")
-    if facts is None:
-        return _empty(spark).select(*cols)
-    return facts.select(*cols)
-
-
-def _empty(spark: SparkSession) -> DataFrame:
-    """Parsed columns of an empty report stream, for jobs whose sink never received a row."""
-    return parse_reports(spark.createDataFrame([], REPORT_SCHEMA))
+    return daily_reports(spark, out)
 
 
 # -- delivery counts per arrival day --------------------------------------
 
 def run_report_counts(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None):
-    """Running delivery counts per (arrival day, payload hash), checkpointed in streaming state.
-
-    Arrival order is time order, so a one-day watermark on received_at lets
-    Spark drop the state of closed days.  Each micro-batch's updated
-    counters replace the stored ones by key.
-    """
-    shared_dir(spark)
-    s = read_stream(spark, source, max_files_per_trigger)
-    parsed = parse_reports(s).select(
-        "received_at", F.sha2("payload", 256).alias("payload_hash"), (~F.col("valid")).cast("long").alias("bad"))
-    counts = (parsed.withWatermark("received_at", "1 day")
-              .groupBy(F.window("received_at", "1 day").alias("w"), "payload_hash")
-              .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("bad").alias("invalid")))
-    rows = counts.select(F.col("w.start").alias("day_start"), "payload_hash", "deliveries", "invalid")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("arrival_day", utc_date("day_start")).drop("day_start")
-        b = b.withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM"))
-        upsert(spark, b, f"{out}/counts", keys=["arrival_day", "payload_hash"], partition_col="arrival_month")
-
-    return _start(rows, f"{out}/_checkpoint", trigger or {"availableNow": True}, foreach_batch=merge, mode="update")
+    """Store each batch's delivery counts per UTC arrival day and payload in ``out/counts``."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        counts = parse_reports(batch).groupBy(utc_date("received_at").alias("arrival_day"), F.sha2("payload", 256).alias("payload_hash")).agg(
+            F.count(F.lit(1)).alias("deliveries"), F.sum((~F.col("valid")).cast("long")).alias("invalid"))
+        store_batch(counts, f"{out}/counts", batch_id)
+
+    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint", trigger, foreach_batch=keep)
+
+
+def report_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Deliveries, invalid payloads and distinct payloads per UTC arrival day so far."""
+    none = spark.createDataFrame([], "arrival_day date, payload_hash string, deliveries bigint, invalid bigint")
+    payloads = stored(spark, f"{out}/counts", none).groupBy("arrival_day", "payload_hash").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("invalid").alias("invalid"))
+    return payloads.groupBy("arrival_day").agg(
+        F.sum("deliveries").cast("bigint").alias("deliveries"), F.sum("invalid").cast("bigint").alias("invalid"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"))
 
 
 def stream_report_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Deliveries, invalid payloads and distinct payloads per UTC arrival day."""
     out = output or run_dir(spark, "stream_report_counts")
     _run(run_report_counts(spark, table_path(folder, "daily_reports"), out))
-    c = read_if_exists(spark, f"{out}/counts")
-    if c is None:
-        c = spark.createDataFrame([], "arrival_day date, payload_hash string, deliveries bigint, invalid bigint")
-    return c.groupBy(F.col("arrival_day").cast("date").alias("arrival_day")).agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-        F.sum("invalid").cast("bigint").alias("invalid"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"))
+    return report_counts(spark, out)
 
 
 # -- live status per location ------------------------------------------------
 
+STATUS_ORDER = ["latest_date", "received_at", "report_id"]
+
+
 def run_latest_per_location(spark: SparkSession, source: str, out: str, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None):
-    """Keep ``out/status``: per location, its greatest reported date and that date's latest figures."""
-    shared_dir(spark)
+    """Store each batch's greatest reported date per location, with its latest figures, in ``out/status``."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        valid = parse_reports(batch).where("valid").withColumnRenamed("date", "latest_date")
+        valid = valid.select("location", *STATUS_ORDER, "new_cases", "total_cases")
+        store_batch(latest_per_key(valid, ["location"], STATUS_ORDER), f"{out}/status", batch_id)
+
+    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint", trigger, foreach_batch=keep)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        v = parse_reports(batch).where("valid").select(
-            "location", F.col("date").alias("latest_date"), "received_at", "report_id", "new_cases", "total_cases")
-        best = latest_per_key(v, ["location"], ["latest_date", "received_at", "report_id"])
-        upsert(spark, best, f"{out}/status", keys=["location"], prefer=["latest_date", "received_at", "report_id"])
 
-    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint",
-                  trigger or {"availableNow": True}, foreach_batch=merge)
+def latest_per_location(spark: SparkSession, out: str) -> DataFrame:
+    """Each location's most recent reported day and that day's latest figures."""
+    none = _no_reports(spark).withColumnRenamed("date", "latest_date").select("location", *STATUS_ORDER, "new_cases", "total_cases")
+    return latest_per_key(stored(spark, f"{out}/status", none), ["location"], STATUS_ORDER).select(
+        "location", "latest_date", "new_cases", "total_cases", "received_at")
 
 
 def stream_latest_per_location(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Live status table: each location's most recent reported day and its figures."""
     out = output or run_dir(spark, "stream_latest_per_location")
     _run(run_latest_per_location(spark, table_path(folder, "daily_reports"), out))
-    status = read_if_exists(spark, f"{out}/status")
-    if status is None:
-        status = _empty(spark).withColumnRenamed("date", "latest_date")
-    return status.select("location", "latest_date", "new_cases", "total_cases", "received_at")
+    return latest_per_location(spark, out)
 
 
 # -- late reports ------------------------------------------------------------
@@ -174,17 +170,16 @@ def run_late_reports(spark: SparkSession, source: str, out: str, trigger: dict |
                      max_files_per_trigger: int | None = None):
     """Route late reports to ``out/late`` with an exactly-once file sink."""
     late = late_reports(parse_reports(read_stream(spark, source, max_files_per_trigger)))
-    return _start(late, f"{out}/_checkpoint", trigger or {"availableNow": True}, path=f"{out}/late")
+    return _start(late, f"{out}/_checkpoint", trigger, path=f"{out}/late")
 
 
 def stream_late_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Reports that arrive more than seven days after their date, as a table for review."""
     out = output or run_dir(spark, "stream_late_reports")
-    shared_dir(spark)
     _run(run_late_reports(spark, table_path(folder, "daily_reports"), out))
     late = read_if_exists(spark, f"{out}/late")
     if late is None:
-        return late_reports(_empty(spark))
+        return late_reports(_no_reports(spark))
     return late.select("report_id", "location", "date", "received_at", "days_late")
 
 
@@ -195,53 +190,44 @@ def week_start(date: str = "date"):
     return F.date_sub(F.next_day(F.col(date), "Mon"), 7)
 
 
-def counted_reports(parsed: DataFrame, allowance_days: int = 14) -> DataFrame:
-    """Valid reports received before 00:00 UTC of the Monday ``allowance_days`` after their week ends."""
-    ws = week_start()
-    deadline = utc_midnight(F.date_add(ws, 7 + allowance_days))
-    return parsed.where("valid").withColumn("week_start", ws).where(F.col("received_at") < deadline)
+def deadline(allowance_days: int):
+    """00:00 UTC of the Monday ``allowance_days`` after the week ends."""
+    return utc_midnight(F.date_add("week_start", 7 + allowance_days))
 
 
-def weekly_totals(days: DataFrame) -> DataFrame:
-    return days.groupBy("location", "week_start").agg(
-        F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).cast("int").alias("n_days"))
+def counted_reports(parsed: DataFrame, allowance_days: int = 14) -> DataFrame:
+    """Valid reports received before their week's deadline."""
+    return parsed.where("valid").withColumn("week_start", week_start()).where(F.col("received_at") < deadline(allowance_days))
 
 
 def run_weekly_cases(spark: SparkSession, source: str, out: str, allowance_days: int = 14,
                      trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Keep the latest counted report per (location, date) in ``out/days`` and emit closed weeks to ``out/weeks``.
+    """Store each batch's latest counted report per (location, date) in ``out/days`` and its last arrival in ``out/arrivals``."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        counted = counted_reports(parse_reports(batch), allowance_days)
+        store_batch(latest_per_pair(counted, ["new_cases", "week_start"]), f"{out}/days", batch_id)
+        store_batch(batch.agg(F.max("received_at").alias("last_arrival")), f"{out}/arrivals", batch_id)
 
-    A week closes when arrival time passes its deadline; from then on no
-    report can change it, so its total is written once (rewriting the same
-    week partition if a batch is retried).
-    """
-    shared_dir(spark)
+    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint", trigger, foreach_batch=keep)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        counted = counted_reports(parse_reports(batch), allowance_days)
-        latest = latest_per_pair(counted, ["new_cases", "week_start"])
-        upsert(spark, latest, f"{out}/days", keys=["location", "date"], partition_col="week_start",
-               prefer=["received_at", "report_id"])
-        now = batch.agg(F.max("received_at").alias("now"))
-        days = read_if_exists(spark, f"{out}/days")
-        if days is None:
-            return
-        closed_days = attach_row(days, now).where(
-            utc_midnight(F.date_add("week_start", 7 + allowance_days)) <= F.col("now"))
-        emitted = read_if_exists(spark, f"{out}/weeks")
-        if emitted is not None:
-            closed_days = closed_days.join(emitted.select("week_start").distinct(), on="week_start", how="left_anti")
-        replace_partitions(weekly_totals(closed_days), f"{out}/weeks", ["week_start"])
-
-    return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint",
-                  trigger or {"availableNow": True}, foreach_batch=merge)
+
+def weekly_cases(spark: SparkSession, out: str) -> DataFrame:
+    """New cases and reported days per location and week so far."""
+    none = counted_reports(_no_reports(spark))
+    days = latest_per_pair(stored(spark, f"{out}/days", none), ["new_cases", "week_start"])
+    return days.groupBy("location", F.col("week_start").cast("date").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).cast("int").alias("n_days"))
+
+
+def closed_weeks(spark: SparkSession, out: str, allowance_days: int = 14) -> DataFrame:
+    """The weeks whose deadline has passed in arrival time, which no further report can change."""
+    arrivals = stored(spark, f"{out}/arrivals", spark.createDataFrame([], "last_arrival timestamp"))
+    weeks = attach_row(weekly_cases(spark, out), arrivals.agg(F.max("last_arrival").alias("now")))
+    return weeks.where(deadline(allowance_days) <= F.col("now")).drop("now")
 
 
 def stream_weekly_cases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Weekly new-case totals per location, counting reports within a 14-day allowance."""
     out = output or run_dir(spark, "stream_weekly_cases")
     _run(run_weekly_cases(spark, table_path(folder, "daily_reports"), out))
-    days = read_if_exists(spark, f"{out}/days")
-    if days is None:
-        days = counted_reports(_empty(spark))
-    return weekly_totals(days).select("location", F.col("week_start").cast("date"), "new_cases", "n_days")
+    return weekly_cases(spark, out)

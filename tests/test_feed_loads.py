@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelflow import schema as S
+from panelflow.functions.values import is_json_object
 from panelflow.plans import loads
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -60,6 +61,32 @@ def test_quarantine_lists_unparsable_files(spark, feed, scratch):
     assert got == [2, 5, 6]
 
 
+def test_only_one_whole_json_object_is_valid(spark):
+    # Made-up bodies: cut off, followed by more text, or not an object.
+    bad = ['{"a":1},{"b":2}]', '{"a":1},2] junk', "{'a':1}", '{"a":1}]', '{"a":1}] x', '{"a":1', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1]", "1", "", "{", None]
+    good = ['{"a":1}', ' {"a": {"b": [1, {"c": "]"}]}}\n', "{}", '{"a":"},{"}']
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(good + bad)], "k int, t string").select("k", is_json_object("t").alias("ok"))
+    assert {r["k"] for r in df.where("ok").collect()} == set(range(len(good)))
+
+
+def test_population_keeps_its_text(spark, scratch):
+    # Made-up body with numbers that a double would print differently.
+    body = '{"A": {"location": "A", "population": 31457210.0, "data": [{}]}, "B": {"population": "1.50"}, "C": {"population" : 1.2E7}}'
+    folder = f"{scratch}/population"
+    spark.createDataFrame([(1, "f", T0, body)], "file_id bigint, file_name string, landed_at timestamp, body string").write.parquet(f"{folder}/feed_files.parquet")
+    got = {r["code"]: (r["population_text"], r["n_days"]) for r in loads.read_keyed_json(spark, folder).collect()}
+    assert got == {"A": ("31457210.0", 1), "B": ("1.50", 0), "C": ("1.2E7", 0)}
+
+
+def test_daily_load_of_a_day_without_rows_empties_it(spark, feed, scratch):
+    out = f"{scratch}/daily-empty"
+    loads.initial_load(spark, feed, output=out)
+    cut = loads.read_feed(spark, feed).withColumn("body", F.regexp_replace("body", "2022-03-31", "2022-04-01"))
+    assert loads.load_day(spark, cut, "2022-03-31", f"{out}/facts", f"{out}/quarantine").count() == 0
+    dates = {r["date"] for r in spark.read.parquet(f"{out}/facts").collect()}
+    assert dates == {dt.date(2022, 3, 29), dt.date(2022, 3, 30)}
+
+
 def test_keyed_records(spark, feed):
     got = {(r["file_id"], r["code"]): r for r in loads.read_keyed_json(spark, feed).collect()}
     assert len(got) == 4 + 1 + 4

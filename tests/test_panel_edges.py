@@ -130,3 +130,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a) == sorted(b)
+
+
+def test_rows_with_an_impossible_day_are_quarantined(spark, scratch):
+    folder = write_tables(spark, scratch, [dict(location="A", date="2021-02-28", new_cases="1"), dict(location="A", date="2021-02-30", new_cases="2")], EDGE_ENTITIES)
+    out = f"{scratch}/impossible-day"
+    assert store.compact_fact_store(spark, folder, output=out).count() == 1
+    assert [r["date"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["2021-02-30"]
+
+
+def test_rows_with_bad_cells_are_quarantined_whole(spark, scratch):
+    rows = [dict(location="A", date="2021-02-28", new_cases="n/a", total_cases="7"), dict(location="B", date="2021-02-28", new_cases="2")]
+    out = f"{scratch}/bad-cells"
+    cells = store.cast_measures_strict(spark, write_tables(spark, scratch, rows, EDGE_ENTITIES), output=out).collect()
+    assert [(r["location"], r["column"], r["value"]) for r in cells] == [("A", "new_cases", "n/a")]
+    assert [r["total_cases"] for r in spark.read.parquet(out).collect()] == ["7"]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelflow import schema as S
-from panelflow.plans import reports
+from panelflow.plans import reports, store
 from panelflow.streaming import reports as streams
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -121,7 +121,7 @@ def test_stream_upsert_survives_restart(spark, sf001, scratch, raw):
     streams._run(streams.run_daily_reports(spark, src, out, max_files_per_trigger=1))
     # Running again with nothing new changes nothing.
     streams._run(streams.run_daily_reports(spark, src, out))
-    table = spark.read.parquet(f"{out}/facts").collect()
+    table = streams.daily_reports(spark, out).collect()
     best = latest_by_pair(raw)
     assert len(table) == len(best)
     for r in table:
@@ -148,16 +148,15 @@ def test_stream_counts_and_status_survive_restart(spark, sf001, scratch, raw):
         day = r["received_at"].astimezone(UTC).date() if r["received_at"].tzinfo else r["received_at"].date()
         d, bad, payloads = want.get(day, (0, 0, set()))
         want[day] = (d + 1, bad + (r["report_id"] not in valid_ids), payloads | {r["payload"]})
-    c = spark.read.parquet(f"{out_c}/counts").groupBy("arrival_day").agg(
-        F.sum("deliveries").alias("d"), F.sum("invalid").alias("i"), F.count(F.lit(1)).alias("p")).collect()
-    assert {r["arrival_day"]: (r["d"], r["i"], r["p"]) for r in c} == {k: (a, b, len(s)) for k, (a, b, s) in want.items()}
+    c = streams.report_counts(spark, out_c).collect()
+    assert {r["arrival_day"]: (r["deliveries"], r["invalid"], r["distinct_payloads"]) for r in c} == {k: (a, b, len(s)) for k, (a, b, s) in want.items()}
     # latest status per location
     status = {}
     for r, p, day in valid_reports(raw):
         k = (day, r["received_at"], r["report_id"])
         if p["location"] not in status or k > status[p["location"]][0]:
             status[p["location"]] = (k, num(p.get("new_cases")))
-    got = {r["location"]: (r["latest_date"], r["new_cases"]) for r in spark.read.parquet(f"{out_s}/status").collect()}
+    got = {r["location"]: (r["latest_date"], r["new_cases"]) for r in streams.latest_per_location(spark, out_s).collect()}
     assert got == {loc: (k[0], v) for loc, (k, v) in status.items()}
     # late reports: each once
     late = {r["report_id"] for r, p, day in valid_reports(raw)
@@ -212,14 +211,61 @@ def test_lateness_and_distinct_locations(spark, sf001, raw, odd, odd_raw, which)
         assert r["n_reports"] == n and abs(r["locations"] - len(locs)) <= 0.05 * len(locs)
 
 
-def test_upsert_prefers_newer_source(spark, sf001, raw):
-    got = {(r["location"], r["date"]): r for r in reports.upsert_reports_into_facts(spark, sf001).collect()}
+def test_upsert_prefers_newer_source(spark, sf001, raw, scratch):
+    out = f"{scratch}/merged-{uuid.uuid4().hex}"
+    store.compact_fact_store(spark, sf001, output=out)
+    before = {(r["location"], r["date"]): r for r in spark.read.parquet(f"{out}/facts").collect()}
+    got = {(r["location"], r["date"]): r for r in reports.upsert_reports_into_facts(spark, sf001, output=out).collect()}
     best = latest_by_pair(raw)
-    for (loc, day), (rep, p) in best.items():
-        row = got[(loc, day)]
-        if row["source"] == "report":
-            assert row["new_cases"] == num(p.get("new_cases"))
-    assert sum(1 for r in got.values() if r["source"] == "report") > 0
+    assert set(got) == set(before) | set(best)
+    for key, row in got.items():
+        old, (rep, payload) = before.get(key), best.get(key, (None, None))
+        newer = rep is not None and (old is None or rep["received_at"] > old["snapshot_at"])
+        assert row["source"] == ("report" if newer else "store")
+        for count in reports.COUNTS:
+            assert row[count] == (num(payload.get(count)) if newer else old[count])
+    assert {r["source"] for r in got.values()} == {"report", "store"}
+    # The other measures stay, and merging the same reports again adds nothing.
+    n_rows = spark.read.parquet(f"{out}/facts").count()
+    after = {(r["location"], r["date"]): r for r in reports.current_facts(spark, f"{out}/facts").collect()}
+    assert all(after[k]["stringency_index"] == r["stringency_index"] for k, r in before.items())
+    reports.upsert_reports_into_facts(spark, sf001, output=out)
+    assert spark.read.parquet(f"{out}/facts").count() == n_rows
+
+
+def test_reports_far_out_of_order_all_count(spark, scratch):
+    # Made-up deliveries, one file each: a later file can bring a much earlier arrival day.
+    src, out, status = (f"{scratch}/{n}-{uuid.uuid4().hex}" for n in ("order-src", "order-counts", "order-status"))
+    for k, day in enumerate([10, 12, 5, 13]):
+        row = (k, dt.datetime(2022, 1, day, 6), f'{{"location": "A", "date": "2022-01-{day - 1:02d}", "new_cases": {day}}}')
+        spark.createDataFrame([row], "report_id bigint, received_at timestamp, payload string").coalesce(1).write.mode("append").parquet(src)
+        streams._run(streams.run_report_counts(spark, src, out))
+        streams._run(streams.run_latest_per_location(spark, src, status))
+    assert sorted((r["arrival_day"].day, r["deliveries"]) for r in streams.report_counts(spark, out).collect()) == [(5, 1), (10, 1), (12, 1), (13, 1)]
+    assert [(r["latest_date"].day, r["new_cases"]) for r in streams.latest_per_location(spark, status).collect()] == [(12, 13.0)]
+
+
+def test_a_batch_stopped_midway_is_repeated_without_loss(spark, scratch, monkeypatch):
+    # Made-up deliveries; the second batch fails after its rows are stored and before its progress is.
+    src, out = (f"{scratch}/{n}-{uuid.uuid4().hex}" for n in ("stop-src", "stop-out"))
+    deliver = lambda k: spark.createDataFrame(
+        [(k, dt.datetime(2022, 1, 3 + k, 6), f'{{"location": "L{k}", "date": "2022-01-02", "new_cases": {k}}}')],
+        "report_id bigint, received_at timestamp, payload string").coalesce(1).write.mode("append").parquet(src)
+    deliver(1)
+    streams._run(streams.run_latest_per_location(spark, src, out))
+    deliver(2)
+    store_batch = streams.store_batch
+
+    def stop(*args):
+        store_batch(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streams, "store_batch", stop)
+    with pytest.raises(Exception):
+        streams._run(streams.run_latest_per_location(spark, src, out))
+    monkeypatch.undo()
+    streams._run(streams.run_latest_per_location(spark, src, out))
+    assert {r["location"]: r["new_cases"] for r in streams.latest_per_location(spark, out).collect()} == {"L1": 1.0, "L2": 2.0}
 
 
 def test_stream_jobs_on_a_stream_without_valid_reports(spark, scratch):
@@ -243,11 +289,11 @@ def test_closed_weeks_are_emitted_once_with_final_totals(spark, sf001, scratch):
     for chunk in (files[:1], files[1:2], files[2:]):
         feed(spark, chunk, src)
         streams._run(streams.run_weekly_cases(spark, src, out, max_files_per_trigger=1))
-    emitted = spark.read.parquet(f"{out}/weeks").collect()
+    emitted = streams.closed_weeks(spark, out).collect()
     keys = [(r["location"], r["week_start"]) for r in emitted]
     assert len(keys) == len(set(keys)) and keys
     final = {(r["location"], r["week_start"]): (r["new_cases"], r["n_days"])
-             for r in streams.weekly_totals(spark.read.parquet(f"{out}/days")).collect()}
+             for r in streams.weekly_cases(spark, out).collect()}
     for r in emitted:
         assert final[(r["location"], r["week_start"])] == (r["new_cases"], r["n_days"])
     now = spark.read.parquet(f"{sf001}/daily_reports.parquet").agg(F.max("received_at")).first()[0]

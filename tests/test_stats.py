@@ -30,9 +30,7 @@ def test_exact_quantiles_match_numpy(spark, seed):
         "two": [1.0, -1.0],
         "nulls": [None, 3.0, None, 1.0],
     }
-    # Small accuracy forces narrow brackets, so the bracket logic is exercised.
-    got = stats.exact_quantiles(values_df(spark, groups), ["g"], "x", [0.1, 0.25, 0.5, 0.75, 0.99],
-                                accuracy=100).collect()
+    got = stats.exact_quantiles(values_df(spark, groups), ["g"], "x", [0.1, 0.25, 0.5, 0.75, 0.99]).collect()
     for r in got:
         vals = np.array([v for v in groups[r["g"]] if v is not None], dtype=float)
         want = np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.99])
@@ -134,3 +132,12 @@ def test_histogram_job_on_panel_matches_numpy(spark, sf001):
     counts, edges = np.histogram(x, bins=math.ceil(r / w), range=(x.min(), x.max()))
     assert [g["count"] for g in got] == counts.tolist()
     assert np.allclose([g["hi"] for g in got], edges[1:])
+
+
+def test_quartiles_of_a_column_that_is_mostly_zeros(spark):
+    rows = [("a", 0.0)] * 700 + [("a", float(k)) for k in range(-50, 250)] + [("b", 2.5)] + [("b", None)] * 5
+    got = {r["g"]: r for r in stats.exact_quantiles(spark.createDataFrame(rows, "g string, v double").repartition(7), ["g"], "v",
+                                                    [0.0, 0.05, 0.25, 0.5, 0.9, 1.0], list("abcdef")).collect()}
+    want = np.quantile([v for g, v in rows if g == "a"], [0.0, 0.05, 0.25, 0.5, 0.9, 1.0])
+    assert [got["a"][c] for c in "abcdef"] == pytest.approx(list(want), rel=1e-12)
+    assert got["b"]["n"] == 1 and {got["b"][c] for c in "abcdef"} == {2.5}
