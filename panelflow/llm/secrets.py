@@ -14,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.sources.tables import Workspace, append
-from panelflow.sources.upsert import read_if_exists
+from panelflow.sources.tables import Workspace, append, read_if_exists
 
 
 class Rule(NamedTuple):
