@@ -1,5 +1,6 @@
 """Near-duplicate groups and shared passages against brute force over made-up texts."""
 
+import itertools
 import random
 import re
 
@@ -68,8 +69,10 @@ def test_groups_of_a_whole_table(spark, sf0001):
 def test_shared_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(9)
     passage = words(rng, 55)
-    clean = [" ".join(words(rng, n)) for n in (0, 1, 10, 200, 5000)]
-    holders = [" ".join(words(rng, before) + passage + words(rng, after)) for before, after in [(0, 9), (13, 0), (300, 40), (1, 1)] * 10]
+    number = itertools.count()
+    lone = lambda n: [f"{w}{next(number)}" for w in words(rng, n)]
+    clean = [" ".join(lone(n)) for n in (0, 1, 10, 200, 5000)]
+    holders = [" ".join(lone(before) + passage + lone(after)) for before, after in [(0, 9), (13, 0), (300, 40), (1, 1)] * 10]
     rows = [(k, t, "en", "x") for k, t in enumerate([None, "", *clean, *holders])]
     got = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     first = 2 + len(clean)
