@@ -23,7 +23,7 @@ from panelflow.llm.textbytes import LOWER, Texts, byte_table, find_words, flat_t
 # Letters, digits and everything outside ASCII; the texts are lower-cased first.
 TERM_BYTES = byte_table(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)))
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # Phrases are broadcast, at 8 bytes a word.
 MOST_PHRASE_WORDS = 10_000_000
 
