@@ -108,8 +108,8 @@ class WordEncoder:
 
     PIECES = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
     # Remembered words and pieces take about 200 bytes each in every Python worker.
-    MOST_WORDS = 300_000
-    MOST_PIECES = 600_000
+    MOST_WORDS = 150_000
+    MOST_PIECES = 300_000
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
