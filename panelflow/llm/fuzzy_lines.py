@@ -5,13 +5,19 @@ differ in at most three bits agree in at least two of five blocks, so lines
 meet under every pair of blocks and are compared there.  A pair counts if its
 hashes are that close and its edit similarity is high enough.
 
+Lines that meet too many others this way meet again under four of seven blocks,
+which tells unrelated lines apart.  What then still meets in large numbers are
+mostly copies of one line with small changes.  Their pairs are not listed: each
+line is compared with two central ones, and only lines that this leaves outside
+their bucket's largest group are compared with all the others.
+
 Texts move once: hashes are computed where the lines are read, and text is
 fetched again only for lines with a candidate partner.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +28,10 @@ from panelflow.sources.tables import Workspace, materialize
 MOST_BITS = 3
 SIMILARITY_PERCENT = 90
 LEAST_WORDS = 5
-# Blocks of the hash: first bit and width.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# Buckets up to this size compare all their members; in larger ones each line meets the smallest and largest hash.
+# Widths of the blocks that a hash is cut into, and how many of them two close hashes have in common.
+BLOCKS = (13, 13, 13, 13, 12), 2
+FINE_BLOCKS = (10, 9, 9, 9, 9, 9, 9), 4
+# Buckets up to this size compare all their members.
 SMALL_BUCKET = 32
 
 # Spreads 4 bits to the lowest bit of four 16-bit counters, so one long sums four bits of the hashes.
@@ -54,29 +61,63 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", "line", "line_id", "n_words", F.coalesce(F.expr(" | ".join(bits)), F.lit(0)).alias("simhash"))
 
 
-def block_keys() -> F.Column:
-    """One key per pair of blocks: the pair's number and the bits of both blocks."""
-    part = lambda first, width: f"(shiftrightunsigned(simhash, {first}) & {(1 << width) - 1}L)"
-    return F.array(*[F.expr(f"{n}L * 67108864L + {part(*a)} * 8192L + {part(*b)}") for n, (a, b) in enumerate(combinations(BLOCKS, 2))])
+def block_keys(widths: tuple[int, ...], agreeing: int) -> F.Column:
+    """One key per choice of ``agreeing`` blocks: the choice's number and the bits of its blocks."""
+    blocks = list(zip(accumulate(widths, initial=0), widths))
+    keys = []
+    for n, chosen in enumerate(combinations(blocks, agreeing)):
+        key = f"{n}L"
+        for first, width in chosen:
+            key = f"shiftleft({key}, {width}) | (shiftrightunsigned(simhash, {first}) & {(1 << width) - 1}L)"
+        keys.append(F.expr(key))
+    return F.array(*keys)
+
 
+def close(left: str, right: str) -> F.Column:
+    return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= MOST_BITS
 
-def candidate_pairs(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs (a, b) of line ids that share two blocks and differ in at most ``MOST_BITS`` bits."""
-    keyed = distinct.select("line_id", "simhash", F.explode(block_keys()).alias("key"))
+
+def bucket_members(hashed: DataFrame, blocks: tuple[tuple[int, ...], int], work: Workspace) -> DataFrame:
+    """(key, line_id, simhash, size) of the lines that share a key with others; ``size`` counts the key's lines."""
+    keyed = hashed.select("line_id", "simhash", F.explode(block_keys(*blocks)).alias("key"))
     buckets = work.write(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-    members = work.write(keyed.join(buckets, "key"))
-    close = lambda left, right: F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= MOST_BITS
+    return work.write(keyed.join(buckets, "key"))
+
+
+def pairs_within(members: DataFrame) -> DataFrame:
+    """All close pairs (a, b) of the small buckets."""
     small = members.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("key", F.col("line_id").alias("other_id"), F.col("simhash").alias("other_hash"))
-    pairs = small.join(other, "key").where((F.col("line_id") < F.col("other_id")) & close("simhash", "other_hash")).select(
+    return small.join(other, "key").where((F.col("line_id") < F.col("other_id")) & close("simhash", "other_hash")).select(
         F.col("line_id").alias("a"), F.col("other_id").alias("b"))
-    large = members.where(F.col("size") > SMALL_BUCKET).select("key", "line_id", "simhash")
+
+
+def pairs_with_centres(crowded: DataFrame, work: Workspace) -> DataFrame:
+    """Close pairs of each line with its bucket's smallest and largest hash."""
+    found = []
     for pick in (F.min_by, F.max_by):
-        centres = work.write(large.groupBy("key").agg(pick(F.struct("line_id", "simhash"), "simhash").alias("centre"))
+        centres = work.write(crowded.groupBy("key").agg(pick(F.struct("line_id", "simhash"), F.struct("simhash", "line_id")).alias("centre"))
                              .select("key", F.col("centre.line_id").alias("centre"), F.col("centre.simhash").alias("centre_hash")))
-        pairs = pairs.union(large.join(centres, "key").where((F.col("line_id") != F.col("centre")) & close("simhash", "centre_hash"))
-                            .select(F.least("line_id", "centre"), F.greatest("line_id", "centre")))
-    return pairs.distinct()
+        found.append(crowded.join(centres, "key").where((F.col("line_id") != F.col("centre")) & close("simhash", "centre_hash"))
+                     .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")))
+    return found[0].union(found[1])
+
+
+def pairs_across_groups(crowded: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """Close pairs of lines of different groups in the same bucket.
+
+    One line of each such pair lies outside the bucket's largest group, so the
+    pairs inside that group are never formed.
+    """
+    placed = work.write(crowded.join(groups, crowded.line_id == groups.id, "left").select(
+        "key", "line_id", "simhash", F.coalesce("component", "line_id").alias("component")))
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = work.write(sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("key", "largest"))
+    outside = placed.join(largest, "key").where("component <> largest").select(
+        "key", F.col("line_id").alias("other_id"), F.col("simhash").alias("other_hash"), F.col("component").alias("other_component"))
+    return placed.join(outside, "key").where((F.col("component") != F.col("other_component")) & close("simhash", "other_hash")).select(
+        F.least("line_id", "other_id").alias("a"), F.greatest("line_id", "other_id").alias("b"))
 
 
 def edit_similar(a: str, b: str, percent: int) -> F.Column:
@@ -108,15 +149,29 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     with Workspace(docs.sparkSession, "fuzzy_lines") as work:
         found = work.write(hashed_lines(docs))
         distinct = work.write(found.where(F.col("n_words") >= LEAST_WORDS).groupBy("line_id", "simhash").agg(F.min("doc_id").alias("doc_id")))
-        pairs = work.write(candidate_pairs(distinct, work))
-        sought = work.write(pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct().join(distinct, "line_id").select("line_id", "doc_id"))
+        members = bucket_members(distinct, BLOCKS, work)
+        busy = members.where(F.col("size") > SMALL_BUCKET).select("line_id", "simhash").distinct()
+        fine = bucket_members(busy, FINE_BLOCKS, work)
+        crowded = fine.where(F.col("size") > SMALL_BUCKET).select("key", "line_id", "simhash")
+        pairs = work.write(pairs_within(members).union(pairs_within(fine)).union(pairs_with_centres(crowded, work)).distinct())
+
+        sought = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).union(crowded.select("line_id")).distinct()
+        sought = work.write(sought.join(distinct, "line_id").select("line_id", "doc_id"))
         holders = work.write(sought.select("doc_id").distinct())
         texts = lines(docs.join(holders, "doc_id")).select("doc_id", F.xxhash64("norm").alias("line_id"), "norm")
         texts = work.write(texts.join(sought, ["line_id", "doc_id"]).groupBy("line_id").agg(F.min("norm").alias("norm")))
         left = texts.select(F.col("line_id").alias("a"), F.col("norm").alias("text_a"))
         right = texts.select(F.col("line_id").alias("b"), F.col("norm").alias("text_b"))
-        links = pairs.join(left, "a").join(right, "b").where(edit_similar("text_a", "text_b", percent)).select("a", "b")
+        similar = lambda found: found.join(left, "a").join(right, "b").where(edit_similar("text_a", "text_b", percent)).select("a", "b")
+
+        links = work.write(similar(pairs))
         groups = components(links, work)
+        if not crowded.isEmpty():
+            across = pairs_across_groups(crowded, groups, work).distinct().join(pairs, ["a", "b"], "left_anti")
+            more = work.write(similar(across))
+            if not more.isEmpty():
+                groups = components(links.union(more), work)
+
         grouped = found.join(groups, found.line_id == groups.id, "left").select(
             "doc_id", "line", F.coalesce("component", "line_id").alias("group_id"))
         grouped = work.write(grouped)

@@ -4,9 +4,10 @@ import itertools
 import random
 import re
 
+import duckdb
 import pytest
 
-from panelflow.llm import near_dedup, passages, queries
+from panelflow.llm import fuzzy_lines, near_dedup, passages, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, component_id string"
@@ -83,6 +84,35 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert 0 < row.n_surplus_words <= row.n_repeated_words if doc_id > first else row.n_surplus_words == 0
 
 
+def test_crowded_line_buckets_lose_no_link(spark):
+    """Orders of the same words share a hash without being similar, so most links lie across the groups of a bucket."""
+    rng = random.Random(3)
+    bag = words(rng, 60)
+    texts = []
+    for _ in range(25):
+        order = rng.sample(bag, len(bag))
+        for _ in range(4):
+            texts.append(" ".join(order))
+            order = order[:]
+            k = rng.randrange(len(order) - 1)
+            order[k], order[k + 1] = order[k + 1], order[k]
+    texts += [" ".join(words(rng, 60)) for _ in range(20)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    hashes = {r.doc_id: r.simhash & (1 << 64) - 1 for r in fuzzy_lines.hashed_lines(docs).collect()}
+    group = list(range(len(texts)))
+    pairs = [(a, b) for a, b in itertools.combinations(group, 2) if (hashes[a] ^ hashes[b]).bit_count() <= fuzzy_lines.MOST_BITS]
+    assert len(pairs) > 4000
+    with duckdb.connect() as db:
+        for a, b in pairs:
+            distance = db.execute("SELECT levenshtein(?, ?)", [texts[a], texts[b]]).fetchone()[0]
+            if 100 * distance <= 10 * max(len(texts[a]), len(texts[b])):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect() if r.dropped}
+    assert got == {k for k, g in enumerate(group) if k != g}
+
+
 @pytest.mark.parametrize("job", [near_dedup.near_duplicates, passages.repeated_passages])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
