@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.llm.batches import map_batches
 from panelflow.llm.textbytes import LOWER, Texts, byte_table, find_words, flat_texts, hash_words, slices
 
 # Letters, digits and everything outside ASCII; the texts are lower-cased first.
@@ -61,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 "lists": pa.array([np.append(lists, len(hashes)).astype(np.int32).tobytes()], pa.binary()),
                 "positions": pa.array([positions[order].astype(np.int32).tobytes()], pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(build, BLOCKS)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), build, BLOCKS)
 
 
 class Phrases:
@@ -157,7 +158,7 @@ def find_phrases(index: DataFrame, items: DataFrame, length: int = 13, distance:
             for k in range(batch.num_rows):
                 yield search(Block(batch.slice(k, 1).to_pylist()[0]), wanted, distance)
 
-    return index.mapInArrow(find, MATCHES)
+    return map_batches(index, find, MATCHES)
 
 
 def search(block: Block, phrases: Phrases, distance: int | None) -> pa.RecordBatch:

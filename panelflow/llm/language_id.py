@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.llm.batches import map_batches
 from panelflow.llm.samples import training_sample
 from panelflow.llm.textbytes import LOWER, Texts, flat_texts, slices, sums
 
@@ -70,7 +71,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.col("lang").cast("string"))
     sample = training_sample(usable, "doc_id", rows).select("text", "lang").repartition(TRAINING_TASKS)
-    counted = (sample.mapInArrow(count, "lang string, bucket int, n bigint")
+    counted = (map_batches(sample, count, "lang string, bucket int, n bigint")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counted.column("lang").to_pylist()))
     column = {lang: k for k, lang in enumerate(languages)}
@@ -111,4 +112,4 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                              names=[*rows.schema.names[:-1], "lang_pred", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
-    return rest.select("*", lettered).mapInArrow(score, f"{fields}lang_pred string, score double")
+    return map_batches(rest.select("*", lettered), score, f"{fields}lang_pred string, score double")

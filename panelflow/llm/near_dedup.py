@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.llm.batches import map_batches
 from panelflow.llm.components import components
 from panelflow.llm.textbytes import LOWER, NOT_SPACE, Texts, find_words, flat_texts, hash_words, mix, slices, windows
 from panelflow.sources.tables import Workspace, materialize
@@ -81,8 +82,8 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return map_batches(
+        docs.select("doc_id", "text"), sign, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -91,7 +92,7 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
             sets = [s.view(np.int64) for s in shingle_sets(rows.column("text"), words)]
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, shingles array<bigint>")
+    return map_batches(docs.select("doc_id", "text"), read, "doc_id bigint, shingles array<bigint>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

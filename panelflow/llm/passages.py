@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.llm.batches import map_batches
 from panelflow.llm.textbytes import NOT_SPACE, Texts, find_words, flat_texts, mix, slices
 from panelflow.sources.tables import Workspace, materialize
 
@@ -69,7 +70,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                 "end": (last + 1 - offsets[text]).astype(np.int32),
                 "digest": np.array(digests, dtype=np.uint64).view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, CHUNKS)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), cut, CHUNKS)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelflow.llm.batches import map_batches
 from panelflow.llm.files import open_store
 from panelflow.llm.textbytes import slices
 
@@ -185,7 +186,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     if by_id:
         ordered = ordered.withColumn("tie", F.xxhash64("text"))
         ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    map_batches(ordered, write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
