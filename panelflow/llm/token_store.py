@@ -101,38 +101,40 @@ class StoreReader:
 class WordEncoder:
     """Encodes texts word by word and remembers words.
 
-    The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in a row.  A word of plain letters and a tail of
-    punctuation is put together from the ids of its two pieces; any other word
-    goes to the tokenizer as it stands.
+    The tokenizer drops white space, never joins across it and ignores case,
+    so a text's ids are those of its lower-case words in a row.  It also never
+    joins a letter or digit with punctuation, so the punctuation after a word
+    is set apart and the word is the same with and without it.
     """
 
-    PIECES = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-    # Remembered words and pieces take about 200 bytes each in every Python worker.
-    MOST_WORDS = 150_000
-    MOST_PIECES = 300_000
+    # Punctuation from a letter or digit to the next blank.  The apostrophe is missing, as it begins endings such as 's.
+    TAIL = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ].)[!-&(-/:-@\[-`{-~]*(?![^ ])")
+    # A few letters are composed with an accent in lower case only, so texts with separate accents keep their case.
+    ACCENTS = re.compile("[\u0300-\u036f]")
+    # Special tokens such as <|endoftext|> hold letters and punctuation.
+    SPECIAL = "<|"
+    # Remembered words take about 200 bytes each in every Python worker.
+    MOST_WORDS = 600_000
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {"": b""}
 
-    def _learn(self, known: dict[str, bytes], new: list[str]) -> None:
-        for text, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[text] = np.array(encoded.ids, dtype="<u4").tobytes()
+    def _split(self, text: str | None) -> list[str]:
+        text = (text or "").replace("\n", " ")
+        if self.SPECIAL not in text:
+            if text.isascii() or not self.ACCENTS.search(text):
+                text = text.encode().lower().decode()
+            text = self.TAIL.sub(r" \g<0>", text)
+        return text.split(" ")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        split = [self._split(text) for text in texts]
         if len(self.words) > self.MOST_WORDS:
             self.words = {"": b""}
-        if len(self.pieces) > self.MOST_PIECES:
-            self.pieces = {"": b""}
-        new = set().union(*split).difference(self.words)
-        matches = {word: m for word in new if (m := self.PIECES.fullmatch(word))}
-        halves = {word: (m[1].lower(), m[2]) for word, m in matches.items()}
-        self._learn(self.pieces, list({p for pair in halves.values() for p in pair}.difference(self.pieces)))
-        self._learn(self.words, list(new.difference(halves)))
-        self.words.update({word: self.pieces[a] + self.pieces[b] for word, (a, b) in halves.items()})
+        new = list(set().union(*split).difference(self.words))
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.words[word] = np.array(encoded.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
