@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.operators.joins import join_dimension
+from panelflow.sources.tables import materialize
+
 
 def entity_window(entity: str = "location", order: str = "date"):
     """Rows of one entity by ascending ``order``; rows without a date sort last."""
@@ -33,17 +36,17 @@ def previous_value(value: str, entity: str = "location", order: str = "date", of
 
 def range_with_lookback(df: DataFrame, start: str, end: str, lookback: int,
                         entity: str = "location", order: str = "date") -> DataFrame:
-    """Rows dated in [start, end] plus each entity's last ``lookback`` earlier rows.
+    """Rows in [start, end] and as many earlier ones as windows of ``lookback + 1`` dates need there.
 
-    Row windows of ``lookback + 1`` rows computed on the result equal those
-    computed on the full history, for rows inside the range.  Only rows before
-    ``start`` are ranked, and they are filtered to the range end first, so the
-    date predicates still reach the scan.
+    Each entity's first date needed is found from its dates alone.  The wide
+    columns are then read from the earliest of them on.  Rows may still hold
+    several versions of a date.  Entities without rows in the range, and rows
+    without an entity or date, are left out.
     """
-    in_range = df.where(F.col(order).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    before = df.where(F.col(order) < F.lit(start).cast("date"))
-    ranked = before.withColumn(
-        "_back", F.row_number().over(Window.partitionBy(entity).orderBy(F.col(order).desc()))
-    )
-    tail = ranked.where(F.col("_back") <= lookback).drop("_back")
-    return in_range.unionByName(tail)
+    days = df.where(F.col(order) <= end).select(entity, order).distinct()
+    back = F.coalesce(*[F.lag(order, k).over(entity_window(entity, order)) for k in range(lookback, 0, -1)], F.col(order))
+    firsts = days.withColumn("_first", back).where(F.col(order) >= start).groupBy(entity).agg(F.min("_first").alias("_first"))
+    firsts = materialize(firsts, "lookback_dates")
+    earliest = firsts.agg(F.min("_first")).first()[0]
+    rows = df.where(F.col(order).between(F.lit(earliest), F.lit(end)))
+    return join_dimension(rows, firsts, on=entity, how="inner").where(F.col(order) >= F.col("_first")).select(*df.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelflow import schema as S
 from panelflow.operators import stats
 from panelflow.operators.joins import join_dimension
+from panelflow.operators.running import running_totals
 from panelflow.operators.windows import previous_value
 from panelflow.plans.panel import (
     compact_facts, labelled_rows, latest_entities, modelling_rows, read_entities, read_facts,
@@ -58,20 +59,20 @@ def _daily_totals(m: DataFrame, year: int) -> DataFrame:
 
 def daily_totals(spark: SparkSession, folder: str, year: int = 2021) -> DataFrame:
     """For one year, total new deaths over all locations per calendar day."""
-    t = _daily_totals(modelling_rows(spark, folder), year)
+    t = _daily_totals(modelling_rows(spark, folder, columns=["new_deaths"]), year)
     return t.select(F.col("month").cast("int"), F.col("day").cast("int"), "new_deaths")
 
 
 def monthly_mean_of_totals(spark: SparkSession, folder: str, year: int = 2021) -> DataFrame:
     """Mean of the daily death totals within each month of one year."""
-    t = _daily_totals(modelling_rows(spark, folder), year)
+    t = _daily_totals(modelling_rows(spark, folder, columns=["new_deaths"]), year)
     return t.groupBy(F.col("month").cast("int").alias("month")).agg(
         F.avg("new_deaths").alias("mean_new_deaths"), F.count(F.lit(1)).cast("bigint").alias("n_days"))
 
 
 def group_mean_ci(spark: SparkSession, folder: str) -> DataFrame:
     """Per continent: mean cases and deaths per million with 95% normal intervals."""
-    m = modelling_rows(spark, folder)
+    m = modelling_rows(spark, folder, columns=["total_cases_per_million", "total_deaths_per_million"])
     aggs = []
     for prefix, c in (("cases", "total_cases_per_million"), ("deaths", "total_deaths_per_million")):
         aggs += [F.count(c).alias(f"{prefix}_n"), F.avg(c).alias(f"{prefix}_mean"), F.stddev_samp(c).alias(f"_{prefix}_sd")]
@@ -96,20 +97,20 @@ def target_correlations(spark: SparkSession, folder: str, cmin: float = 0.29, cm
 
 def date_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean new cases per location-day on each date."""
-    m = modelling_rows(spark, folder)
+    m = modelling_rows(spark, folder, columns=["new_cases"])
     return m.groupBy("date").agg(F.avg("new_cases").alias("mean_new_cases"),
                                  F.count("new_cases").cast("bigint").alias("n"))
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histogram of next-day new cases with the automatic bin rule."""
-    lab = labelled_rows(modelling_rows(spark, folder))
+    lab = labelled_rows(modelling_rows(spark, folder, columns=["new_cases"]))
     return stats.histogram(lab, S.TARGET)
 
 
 def linear_trend(spark: SparkSession, folder: str, x: str = "new_cases_smoothed") -> DataFrame:
     """Least-squares line of next-day new cases on one measure, with standard errors."""
-    lab = labelled_rows(modelling_rows(spark, folder))
+    lab = labelled_rows(modelling_rows(spark, folder, columns=["new_cases", x]))
     return stats.least_squares(lab, S.TARGET, x)
 
 
@@ -122,14 +123,13 @@ def box_stats(spark: SparkSession, folder: str, location: str = "Quenmark") -> D
 
 
 def _peaks(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
-    m = modelling_rows(spark, folder)
+    m = modelling_rows(spark, folder, columns=[c for c in cols if c in S.MEASURES])
     return m.groupBy("location").agg(*[F.max(c).alias(c) for c in cols])
 
 
-def _top(df: DataFrame, by: str, k: int | None, cols: list[str]) -> DataFrame:
+def _top(df: DataFrame, by: str, k: int, cols: list[str]) -> DataFrame:
     order = [F.col(by).desc_nulls_last(), F.col("location")]
-    if k is not None:
-        df = df.where(F.col(by).isNotNull()).orderBy(*order).limit(k)
+    df = df.where(F.col(by).isNotNull()).orderBy(*order).limit(k)
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "location", *cols)
 
 
@@ -146,13 +146,15 @@ def top_entities_cases(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 def rank_locations_by_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """Every location ranked by peak deaths per million, missing values last."""
-    cols = ["total_deaths_per_million"]
-    return _top(_peaks(spark, folder, cols), "total_deaths_per_million", None, cols)
+    peaks = _peaks(spark, folder, ["total_deaths_per_million"])
+    order = [F.col("total_deaths_per_million").desc_nulls_last(), F.col("location")]
+    ranked = running_totals(peaks, [], order, {"rank": F.lit(1)})
+    return ranked.select(F.col("rank").cast("int"), "location", "total_deaths_per_million")
 
 
 def loglog_points(spark: SparkSession, folder: str) -> DataFrame:
     """Location-day counts on a log-log grid (tenths of a decade) of cases against deaths."""
-    m = modelling_rows(spark, folder).where((F.col("total_cases") > 0) & (F.col("total_deaths") > 0))
+    m = modelling_rows(spark, folder, columns=["total_cases", "total_deaths"]).where((F.col("total_cases") > 0) & (F.col("total_deaths") > 0))
     g = m.select(F.floor(F.lit(10.0) * F.log10("total_cases")).cast("int").alias("x_bin"),
                  F.floor(F.lit(10.0) * F.log10("total_deaths")).cast("int").alias("y_bin"))
     return g.groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -160,7 +162,7 @@ def loglog_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Days where the cumulative total falls or disagrees with the previous total plus new cases."""
-    p = _panel(spark, folder).select("location", "date", "total_cases", "new_cases")
+    p = compact_facts(read_facts(spark, folder), ["total_cases", "new_cases"])
     w = p.withColumn("prev_total", previous_value("total_cases"))
     bad = (
         F.col("prev_total").isNotNull() & F.col("total_cases").isNotNull()
@@ -174,7 +176,7 @@ def cumulative_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Each continent roll-up's daily new cases against the sum over its member locations."""
-    p = _panel(spark, folder).select("location", "date", "new_cases")
+    p = compact_facts(read_facts(spark, folder), ["new_cases"]).drop("snapshot_at")
     ents = latest_entities(read_entities(spark, folder)).select("location", "continent")
     members = ents.where(F.col("continent").isNotNull())
     rollups = ents.where(F.col("continent").isNull()).select(F.col("location").alias("continent"))

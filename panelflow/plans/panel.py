@@ -9,6 +9,8 @@ location attributes; ``modelling_rows`` joins both and keeps usable rows;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,21 +36,31 @@ def latest_fact_versions(facts: DataFrame) -> DataFrame:
     return latest_per_key(facts, ["location", "date"], ["snapshot_at"])
 
 
-def type_facts(facts: DataFrame) -> DataFrame:
-    """Parse the date and the 39 measures; keep ``tests_units`` text as stored."""
-    cols = [F.col("location"), iso_date("date").alias("date")]
-    for c in S.MEASURES_BEFORE_UNITS:
-        cols.append(parse_number(c).alias(c))
-    cols.append(F.col(S.UNITS))
-    for c in S.MEASURES_AFTER_UNITS:
-        cols.append(parse_number(c).alias(c))
-    cols.append(F.col("snapshot_at"))
-    return facts.select(*cols)
+def deciding_columns(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored columns that settle the latest version's values of ``columns``.
+
+    Ties on ``snapshot_at`` go to the greatest row in column order, and the
+    start of the greatest row is the greatest start of any row.  So columns
+    after the last one asked for need not be read.
+    """
+    last = max((facts.columns.index(c) for c in columns), default=-1)
+    keys = ("location", "date", "snapshot_at")
+    return facts.select(*[c for i, c in enumerate(facts.columns) if i <= last or c in keys])
 
 
-def compact_facts(facts: DataFrame) -> DataFrame:
-    """The panel P: one typed row per (location, date), latest stored version."""
-    return type_facts(latest_fact_versions(facts))
+def type_facts(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the date and the measures among ``columns``; keep ``tests_units`` text as stored."""
+    values = [F.col(c) if c == S.UNITS else parse_number(c).alias(c) for c in S.FACT_LAYOUT[2:] if c in columns]
+    return facts.select("location", iso_date("date").alias("date"), *values, "snapshot_at")
+
+
+def compact_facts(facts: DataFrame, columns: Sequence[str] = S.FACT_LAYOUT[2:]) -> DataFrame:
+    """The panel P: one typed row per (location, date), latest stored version.
+
+    Jobs that need few measures name them in ``columns``; the others are then
+    neither read (except those before them in column order) nor shuffled.
+    """
+    return type_facts(latest_fact_versions(deciding_columns(facts, columns)), columns)
 
 
 def latest_entities(entities: DataFrame) -> DataFrame:
@@ -77,9 +89,9 @@ def entity_dimension(entities: DataFrame) -> DataFrame:
 
 
 def enrich(panel: DataFrame, attributes: DataFrame, how: str = "left") -> DataFrame:
-    """The 55-column modelling frame: continent, facts in layout order, 12 attributes."""
+    """The modelling frame: continent, the panel's facts in layout order, 12 attributes; 55 columns for a full panel."""
     j = join_dimension(panel, attributes, on="location", how=how)
-    return j.select("continent", *S.FACT_LAYOUT, *S.MODELLED_ATTRIBUTES)
+    return j.select("continent", *[c for c in S.FACT_LAYOUT if c in panel.columns], *S.MODELLED_ATTRIBUTES)
 
 
 def usable(df: DataFrame, before: str | None = S.FORECAST_START) -> DataFrame:
@@ -90,13 +102,17 @@ def usable(df: DataFrame, before: str | None = S.FORECAST_START) -> DataFrame:
     return df.where(keep)
 
 
-def modelling_rows(spark: SparkSession, folder: str, before: str = S.FORECAST_START) -> DataFrame:
-    """M: panel rows of known locations (inner join), dated before ``before``, continent present."""
+def modelling_rows(spark: SparkSession, folder: str, before: str = S.FORECAST_START,
+                   columns: Sequence[str] = S.FACT_LAYOUT[2:]) -> DataFrame:
+    """M: panel rows of known locations (inner join), dated before ``before``, continent present.
+
+    ``columns`` names the daily values that the caller needs (see ``compact_facts``).
+    """
     # ISO text orders like the date it encodes, so the cut-off is applied to
     # the stored text first and reaches the Parquet scan; non-ISO text parses
     # to NULL and is dropped by the typed filter after compaction.
     raw = read_facts(spark, folder).where(F.col("date") < F.lit(before))
-    panel = compact_facts(raw).where(F.col("date") < F.lit(before).cast("date"))
+    panel = compact_facts(raw, columns).where(F.col("date") < F.lit(before).cast("date"))
     attrs = usable_attributes(entity_attributes(read_entities(spark, folder)))
     return enrich(panel, attrs, how="inner")
 

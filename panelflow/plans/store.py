@@ -163,7 +163,7 @@ def enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_span(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest day, row count and location count of the panel."""
-    p = compact_facts(read_facts(spark, folder).where(F.col("location").isNotNull()))
+    p = compact_facts(read_facts(spark, folder).where(F.col("location").isNotNull()), [])
     return p.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"),
                  F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                  F.countDistinct("location").cast("bigint").alias("n_locations"))
@@ -183,7 +183,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, folder: str, column: str = S.UNITS) -> DataFrame:
     """Frequency of each distinct non-null value of a text column, most frequent first."""
-    p = compact_facts(read_facts(spark, folder))
+    p = compact_facts(read_facts(spark, folder), [column])
     vc = p.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"))
     return vc.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value"))).cast("int"))
@@ -191,7 +191,7 @@ def value_counts(spark: SparkSession, folder: str, column: str = S.UNITS) -> Dat
 
 def top_rows(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k panel rows with the most cumulative deaths, compared as numbers, NULLs last."""
-    p = compact_facts(read_facts(spark, folder))
+    p = compact_facts(read_facts(spark, folder), ["total_deaths"])
     top = p.orderBy(F.col("total_deaths").desc_nulls_last(), "location", "date").limit(k)
     w = Window.orderBy(F.col("total_deaths").desc_nulls_last(), "location", "date")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "location", "date", "total_deaths")
@@ -199,7 +199,7 @@ def top_rows(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def latest_days_per_location(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """The last ``days`` panel rows of each location, 1 = latest."""
-    p = compact_facts(read_facts(spark, folder))
+    p = compact_facts(read_facts(spark, folder), ["new_cases", "total_cases"])
     w = Window.partitionBy("location").orderBy(F.col("date").desc())
     return (p.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= days)
             .select("location", "date", "pos", "new_cases", "total_cases"))
