@@ -1,11 +1,16 @@
-"""Near-identical lines across a corpus, by SimHash.
+"""Near-identical lines across a corpus, by shared parts and by SimHash.
 
-Every normalised line gets a 64-bit SimHash of its words.  Two hashes that
-differ in at most three bits agree in at least two of five blocks, so lines
-meet under every pair of blocks and are compared there.  A pair counts if its
-hashes are that close and its edit similarity is high enough.
+A line with one changed place keeps nearly half of its text before or after
+it, and a line with several keeps some runs of words.  Lines therefore meet
+under their first and last halves and under their runs of six words, counted
+from either end; very short lines meet under what is left without one letter.
 
-Lines that meet too many others this way meet again under four of seven blocks,
+Long lines may also be shifted against each other by a word here and there.
+Every line gets a 64-bit SimHash of its words.  Two hashes that differ in at
+most three bits agree in at least two of five blocks, so lines also meet under
+every pair of blocks.  A pair counts if its edit similarity is high enough.
+
+Lines that meet too many others by hash meet again under four of seven blocks,
 which tells unrelated lines apart.  What then still meets in large numbers are
 mostly copies of one line with small changes.  Their pairs are not listed: each
 line is compared with two central ones, and only lines that this leaves outside
@@ -17,6 +22,8 @@ fetched again only for lines with a candidate partner.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
@@ -27,7 +34,9 @@ from panelflow.sources.tables import Workspace, materialize
 
 MOST_BITS = 3
 SIMILARITY_PERCENT = 90
+# Hashes of fewer words say little.
 LEAST_WORDS = 5
+PART_WORDS = 6
 # Widths of the blocks that a hash is cut into, and how many of them two close hashes have in common.
 BLOCKS = (13, 13, 13, 13, 12), 2
 FINE_BLOCKS = (10, 9, 9, 9, 9, 9, 9), 4
@@ -73,50 +82,85 @@ def block_keys(widths: tuple[int, ...], agreeing: int) -> F.Column:
     return F.array(*keys)
 
 
+def part_keys(percent: int) -> F.Column:
+    """Keys of the parts of ``norm`` that a similar line is likely to share.
+
+    Up to 19 letters, 90 % leave room for one edit, and two such lines are
+    equal once the right letter is left out of either or both.  Halves have
+    lengths from a geometric series, two per line, so that lines of slightly
+    different length have one in common.
+    """
+    tiny = "transform(sequence(0, n_chars), i -> xxhash64(0, concat(left(norm, i), substr(norm, i + 2))))"
+    step = f"CAST(floor(ln({percent / 200} * n_chars) / ln(1.2)) AS INT)"
+    length = "CAST(power(1.2, s) AS INT)"
+    halves = f"flatten(transform(array({step}, {step} - 1), s -> array(xxhash64(1, s, left(norm, {length})), xxhash64(2, s, right(norm, {length})))))"
+    runs = (f"flatten(transform(sequence(0, size(words) DIV {PART_WORDS} - 1), j -> array("
+            f"xxhash64(3, j, slice(words, {PART_WORDS} * j + 1, {PART_WORDS})), "
+            f"xxhash64(4, j, slice(words, size(words) - {PART_WORDS} * (j + 1) + 1, {PART_WORDS})))))")
+    none = "CAST(array() AS array<bigint>)"
+    return F.expr(f"concat(IF(n_chars < 20, {tiny}, {none}), IF(n_chars >= 18, {halves}, {none}), "
+                  f"IF(size(words) >= {2 * PART_WORDS}, {runs}, {none}))")
+
+
+def part_members(docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """(key, line_id, mark, size) of the lines that share a part with others; ``mark`` is the line's length."""
+    split = lines(docs).select(F.xxhash64("norm").alias("line_id"), "norm", F.char_length("norm").cast("bigint").alias("n_chars"),
+                               F.split("norm", " ").alias("words"))
+    keyed = split.select("line_id", F.col("n_chars").alias("mark"), F.explode(part_keys(percent)).alias("key"))
+    buckets = work.write(keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count(F.lit(1)).alias("size"))
+                         .where("low < high").select("key", "size"))
+    return work.write(keyed.join(buckets, "key").distinct())
+
+
 def close(left: str, right: str) -> F.Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= MOST_BITS
 
 
+def as_long(percent: int) -> Callable[[str, str], F.Column]:
+    """Whether two lengths allow the edit similarity."""
+    return lambda left, right: 100 * F.least(left, right) >= percent * F.greatest(left, right)
+
+
 def bucket_members(hashed: DataFrame, blocks: tuple[tuple[int, ...], int], work: Workspace) -> DataFrame:
-    """(key, line_id, simhash, size) of the lines that share a key with others; ``size`` counts the key's lines."""
-    keyed = hashed.select("line_id", "simhash", F.explode(block_keys(*blocks)).alias("key"))
+    """(key, line_id, mark, size) of the lines that share a key with others; ``size`` counts the key's lines, ``mark`` is the hash."""
+    keyed = hashed.select("line_id", F.col("simhash").alias("mark"), F.explode(block_keys(*blocks)).alias("key"))
     buckets = work.write(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     return work.write(keyed.join(buckets, "key"))
 
 
-def pairs_within(members: DataFrame) -> DataFrame:
-    """All close pairs (a, b) of the small buckets."""
+def pairs_within(members: DataFrame, near: Callable[[str, str], F.Column]) -> DataFrame:
+    """All pairs (a, b) of the small buckets whose marks are ``near``."""
     small = members.where(F.col("size") <= SMALL_BUCKET)
-    other = small.select("key", F.col("line_id").alias("other_id"), F.col("simhash").alias("other_hash"))
-    return small.join(other, "key").where((F.col("line_id") < F.col("other_id")) & close("simhash", "other_hash")).select(
+    other = small.select("key", F.col("line_id").alias("other_id"), F.col("mark").alias("other_mark"))
+    return small.join(other, "key").where((F.col("line_id") < F.col("other_id")) & near("mark", "other_mark")).select(
         F.col("line_id").alias("a"), F.col("other_id").alias("b"))
 
 
-def pairs_with_centres(crowded: DataFrame, work: Workspace) -> DataFrame:
-    """Close pairs of each line with its bucket's smallest and largest hash."""
+def pairs_with_centres(crowded: DataFrame, near: Callable[[str, str], F.Column], work: Workspace) -> DataFrame:
+    """Close pairs of each line with its bucket's smallest and largest mark."""
     found = []
     for pick in (F.min_by, F.max_by):
-        centres = work.write(crowded.groupBy("key").agg(pick(F.struct("line_id", "simhash"), F.struct("simhash", "line_id")).alias("centre"))
-                             .select("key", F.col("centre.line_id").alias("centre"), F.col("centre.simhash").alias("centre_hash")))
-        found.append(crowded.join(centres, "key").where((F.col("line_id") != F.col("centre")) & close("simhash", "centre_hash"))
+        centres = work.write(crowded.groupBy("key").agg(pick(F.struct("line_id", "mark"), F.struct("mark", "line_id")).alias("centre"))
+                             .select("key", F.col("centre.line_id").alias("centre"), F.col("centre.mark").alias("centre_mark")))
+        found.append(crowded.join(centres, "key").where((F.col("line_id") != F.col("centre")) & near("mark", "centre_mark"))
                      .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")))
     return found[0].union(found[1])
 
 
-def pairs_across_groups(crowded: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+def pairs_across_groups(crowded: DataFrame, groups: DataFrame, near: Callable[[str, str], F.Column], work: Workspace) -> DataFrame:
     """Close pairs of lines of different groups in the same bucket.
 
     One line of each such pair lies outside the bucket's largest group, so the
     pairs inside that group are never formed.
     """
     placed = work.write(crowded.join(groups, crowded.line_id == groups.id, "left").select(
-        "key", "line_id", "simhash", F.coalesce("component", "line_id").alias("component")))
+        "key", "line_id", "mark", F.coalesce("component", "line_id").alias("component")))
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = work.write(sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
                          .where("n > 1").select("key", "largest"))
     outside = placed.join(largest, "key").where("component <> largest").select(
-        "key", F.col("line_id").alias("other_id"), F.col("simhash").alias("other_hash"), F.col("component").alias("other_component"))
-    return placed.join(outside, "key").where((F.col("component") != F.col("other_component")) & close("simhash", "other_hash")).select(
+        "key", F.col("line_id").alias("other_id"), F.col("mark").alias("other_mark"), F.col("component").alias("other_component"))
+    return placed.join(outside, "key").where((F.col("component") != F.col("other_component")) & near("mark", "other_mark")).select(
         F.least("line_id", "other_id").alias("a"), F.greatest("line_id", "other_id").alias("b"))
 
 
@@ -141,21 +185,27 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     Returns doc_id, n_lines (lines with a letter or digit), dropped (their
     numbers from 0, ascending) for every document that loses a line.  The
     occurrence with the smallest doc_id, then line number, stays.  Lines with
-    equal normalised text are always one group; lines of fewer than
-    ``LEAST_WORDS`` words have no other partners.  NULL and empty texts have
-    no lines.
+    equal normalised text are always one group.  NULL and empty texts have no lines.
     """
     docs = docs.select("doc_id", "text")
     with Workspace(docs.sparkSession, "fuzzy_lines") as work:
         found = work.write(hashed_lines(docs))
-        distinct = work.write(found.where(F.col("n_words") >= LEAST_WORDS).groupBy("line_id", "simhash").agg(F.min("doc_id").alias("doc_id")))
-        members = bucket_members(distinct, BLOCKS, work)
-        busy = members.where(F.col("size") > SMALL_BUCKET).select("line_id", "simhash").distinct()
+        distinct = work.write(found.groupBy("line_id", "simhash", "n_words").agg(F.min("doc_id").alias("doc_id")))
+        members = bucket_members(distinct.where(F.col("n_words") >= LEAST_WORDS), BLOCKS, work)
+        busy = members.where(F.col("size") > SMALL_BUCKET).select("line_id", F.col("mark").alias("simhash")).distinct()
         fine = bucket_members(busy, FINE_BLOCKS, work)
-        crowded = fine.where(F.col("size") > SMALL_BUCKET).select("key", "line_id", "simhash")
-        pairs = work.write(pairs_within(members).union(pairs_within(fine)).union(pairs_with_centres(crowded, work)).distinct())
-
-        sought = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).union(crowded.select("line_id")).distinct()
+        parts = part_members(docs, percent, work)
+        of_crowd = lambda found: found.where(F.col("size") > SMALL_BUCKET).select("key", "line_id", "mark")
+        crowds = [(of_crowd(fine), close), (of_crowd(parts), as_long(percent))]
+        pairs = pairs_within(members, close).union(pairs_within(fine, close)).union(pairs_within(parts, as_long(percent)))
+        for crowded, near in crowds:
+            pairs = pairs.union(pairs_with_centres(crowded, near, work))
+        pairs = work.write(pairs.distinct())
+
+        sought = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b"))
+        for crowded, _ in crowds:
+            sought = sought.union(crowded.select("line_id"))
+        sought = sought.distinct()
         sought = work.write(sought.join(distinct, "line_id").select("line_id", "doc_id"))
         holders = work.write(sought.select("doc_id").distinct())
         texts = lines(docs.join(holders, "doc_id")).select("doc_id", F.xxhash64("norm").alias("line_id"), "norm")
@@ -166,9 +216,9 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
 
         links = work.write(similar(pairs))
         groups = components(links, work)
-        if not crowded.isEmpty():
-            across = pairs_across_groups(crowded, groups, work).distinct().join(pairs, ["a", "b"], "left_anti")
-            more = work.write(similar(across))
+        across = [pairs_across_groups(crowded, groups, near, work) for crowded, near in crowds if not crowded.isEmpty()]
+        if across:
+            more = work.write(similar(reduce(DataFrame.union, across).distinct().join(pairs, ["a", "b"], "left_anti")))
             if not more.isEmpty():
                 groups = components(links.union(more), work)
 

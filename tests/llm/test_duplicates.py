@@ -113,6 +113,26 @@ def test_crowded_line_buckets_lose_no_link(spark):
     assert got == {k for k, g in enumerate(group) if k != g}
 
 
+def test_ordinary_lines_with_a_changed_word_are_found(spark):
+    """Every pair that is similar by edit distance counts, whatever its hashes; the lines are made up."""
+    rng = random.Random(8)
+    texts = ["introduction", "introductions", "short list of items", "short list of item", "contents", "content"]
+    for n in [*range(4, 31)] * 6:
+        line = words(rng, n)
+        other = line[:]
+        k = rng.randrange(n)
+        typo = line[k][:-1] + "x"
+        other[k:k + 1] = rng.choice([words(rng, 1), [typo], [], [line[k], "so"]])
+        texts += [" ".join(line), " ".join(other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    with duckdb.connect() as db:
+        distance = lambda a, b: db.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0]
+        expected = {k + 1 for k in range(0, len(texts), 2)
+                    if 10 * distance(texts[k], texts[k + 1]) <= max(len(texts[k]), len(texts[k + 1]))}
+    assert len(expected) > 100
+    assert {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()} == expected
+
+
 @pytest.mark.parametrize("job", [near_dedup.near_duplicates, passages.repeated_passages])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
