@@ -12,6 +12,7 @@ that a block lacks costs that block nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,20 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.batches import map_batches
 from panelflow.llm.textbytes import LOWER, Texts, byte_table, find_words, flat_texts, hash_words, slices
+from panelflow.sources.tables import Workspace, materialize
 
 # Letters, digits and everything outside ASCII; the texts are lower-cased first.
 TERM_BYTES = byte_table(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)))
 
 BLOCK_BYTES = 2 << 20
-# Phrases are broadcast, at 8 bytes a word.
+# Phrases are broadcast, at 8 bytes a word; larger sets of items are looked up in parts.
 MOST_PHRASE_WORDS = 10_000_000
 
 BLOCKS = "doc_ids array<bigint>, first array<int>, terms binary, lists binary, positions binary"
 MATCHES = ("doc_id bigint, n_words bigint, n_hit bigint, item_ids array<string>, "
            "spans array<struct<start:int,end:int>>, near_item_ids array<string>")
+MATCH = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string())),
+                   ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("near_item_ids", pa.list_(pa.string()))])
 
 
 def term_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +145,43 @@ def find_phrases(index: DataFrame, items: DataFrame, length: int = 13, distance:
     ``distance``, ``near_item_ids`` adds the items that have a window whose words
     all lie within that many words of its rarest word, in any order.  NULL and
     wordless texts match nothing; an item without an id still hits but is not
-    listed.  More than ``MOST_PHRASE_WORDS`` item words raise an error: look
-    such a set up in parts.
+    listed.  Items of more than about ``MOST_PHRASE_WORDS`` words are looked up
+    in parts, and then each doc_id must be unique.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    n_chars = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if n_chars > 2 * MOST_PHRASE_WORDS:
-        raise ValueError(f"benchmark texts of {n_chars} bytes are too large to broadcast; look them up in parts")
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = -(-n_bytes // (2 * MOST_PHRASE_WORDS))
+    if n_parts <= 1:
+        return look_up(index, items, length, distance)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    with Workspace(index.sparkSession, "phrases") as work:
+        found = [work.write(look_up(index, items.where(part == k), length, distance)) for k in range(n_parts)]
+        return materialize(united(found), "phrases")
+
+
+def united(found: list[DataFrame]) -> DataFrame:
+    """One row per document from the matches of several sets of items."""
+    lists = ("item_ids", "spans", "near_item_ids")
+    gathered = reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        F.first("n_words").alias("n_words"), *[F.flatten(F.collect_list(name)).alias(name) for name in lists])
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                edges = np.zeros(row["n_words"] + 1, dtype=np.int64)
+                np.add.at(edges, np.array([span["start"] for span in row["spans"]], dtype=np.int64), 1)
+                np.add.at(edges, np.array([span["end"] for span in row["spans"]], dtype=np.int64), -1)
+                covered = (np.cumsum(edges) > 0).astype(np.int64)
+                row |= {"n_hit": int(covered.sum()), "spans": _spans(covered),
+                        "item_ids": sorted(set(row["item_ids"])), "near_item_ids": sorted(set(row["near_item_ids"]))}
+            yield pa.RecordBatch.from_pylist(rows, schema=MATCH)
+
+    return map_batches(gathered, unite, MATCHES)
+
+
+def look_up(index: DataFrame, items: DataFrame, length: int, distance: int | None) -> DataFrame:
+    """``find_phrases`` for items that can be broadcast."""
     table = items.toArrow().combine_chunks()
     texts = table.column("text").combine_chunks()
     phrases = index.sparkSession.sparkContext.broadcast(Phrases(table.column("item_id").to_pylist(), texts, length))

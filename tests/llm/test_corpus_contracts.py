@@ -9,7 +9,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from panelflow.llm import queries
+from panelflow.llm import decontamination, queries
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 TERMS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -78,6 +78,13 @@ def test_benchmark_overlap_marks_every_word_of_every_occurrence(spark, corpus):
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_large_benchmarks_are_looked_up_in_parts(spark, corpus, monkeypatch):
+    folder, _, _ = corpus
+    whole = sorted(queries.benchmark_overlap(spark, folder).collect())
+    monkeypatch.setattr(decontamination, "MOST_PHRASE_WORDS", 25)
+    assert sorted(queries.benchmark_overlap(spark, folder).collect()) == whole
+
+
 def test_language_of_odd_texts(spark, corpus):
     folder, texts, _ = corpus
     got = {r.doc_id: r for r in queries.language(spark, folder).collect()}
