@@ -27,6 +27,8 @@ from panelflow.sources.tables import Workspace, materialize
 TERM_BYTES = byte_table(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)))
 
 BLOCK_BYTES = 2 << 20
+# Leaves room for a few words put into a phrase of 13.
+NEAR_WORDS = 16
 # Phrases are broadcast, at 8 bytes a word; larger sets of items are looked up in parts.
 MOST_PHRASE_WORDS = 10_000_000
 
@@ -114,18 +116,27 @@ class Block:
         return starts
 
     def near(self, places: np.ndarray, distance: int) -> np.ndarray:
-        """Positions of the rarest word that have every other word within ``distance`` in the same document."""
+        """First positions of stretches of ``distance`` words in one document that hold all words, in any order."""
+        places = np.unique(places)
         places = places[np.argsort(self.lists[places + 1] - self.lists[places], kind="stable")]
-        centres = self.posting(places[0])
-        for place in places[1:]:
-            doc = np.searchsorted(self.first, centres, side="right")
-            low = np.maximum(centres - distance, self.first[doc - 1])
-            high = np.minimum(centres + distance, self.first[doc] - 2)
-            others = self.posting(place)
-            centres = centres[np.searchsorted(others, low) < np.searchsorted(others, high, side="right")]
-            if not len(centres):
+        rarest = self.posting(places[0])
+        # A stretch lies around the rarest word, so places without the other words near it are left out first.
+        centres = self._with_all(places[1:], rarest, distance - 1, distance - 1)
+        doc = np.searchsorted(self.first, centres, side="right") - 1
+        starts = np.unique(np.maximum(centres[:, None] - np.arange(distance), self.first[doc][:, None]))
+        return self._with_all(places, starts, 0, distance - 1)
+
+    def _with_all(self, places: np.ndarray, at: np.ndarray, before: int, after: int) -> np.ndarray:
+        """Those positions with every word from ``before`` words before to ``after`` words after them in the same document."""
+        for place in places:
+            if not len(at):
                 break
-        return centres
+            doc = np.searchsorted(self.first, at, side="right")
+            low = np.maximum(at - before, self.first[doc - 1])
+            high = np.minimum(at + after, self.first[doc] - 2)
+            others = self.posting(place)
+            at = at[np.searchsorted(others, low) < np.searchsorted(others, high, side="right")]
+        return at
 
 
 def _contains(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -143,7 +154,7 @@ def find_phrases(index: DataFrame, items: DataFrame, length: int = 13, distance:
 
     ``items`` has item_id and text.  ``spans`` lists the hit word ranges.  With
     ``distance``, ``near_item_ids`` adds the items that have a window whose words
-    all lie within that many words of its rarest word, in any order.  NULL and
+    all lie in one stretch of that many words, in any order.  NULL and
     wordless texts match nothing; an item without an id still hits but is not
     listed.  Items of more than about ``MOST_PHRASE_WORDS`` words are looked up
     in parts, and then each doc_id must be unique.
@@ -225,12 +236,13 @@ def search(block: Block, phrases: Phrases, distance: int | None) -> pa.RecordBat
         "near_item_ids": pa.array([named(close, d) for d in range(n_docs)], pa.list_(pa.string()))})
 
 
-def contamination(docs: DataFrame, items: DataFrame, index_path: str, length: int = 13) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, index_path: str, length: int = 13, distance: int | None = None) -> DataFrame:
     """Index ``docs`` at ``index_path`` and report benchmark phrases per document.
 
     A document is contaminated when at least a twentieth of its words, and at
-    least one, lie in benchmark phrases.
+    least one, lie in benchmark phrases.  Items found only by ``distance`` are
+    listed but do not count.
     """
     build_index(docs).write.parquet(index_path)
-    found = find_phrases(docs.sparkSession.read.parquet(index_path), items, length)
+    found = find_phrases(docs.sparkSession.read.parquet(index_path), items, length, distance)
     return found.withColumn("contaminated", F.expr("n_hit > 0 AND 20 * n_hit >= n_words"))

@@ -36,12 +36,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of each document that lie in 13-word phrases of benchmark items."""
+    """Words of each document that lie in 13-word phrases of benchmark items, and items whose phrases it holds reordered or with words put in."""
     found = decontamination.contamination(
-        documents(spark, folder), read_table(spark, folder, "benchmark"), run_dir(spark, "term_index"))
+        documents(spark, folder), read_table(spark, folder, "benchmark"), run_dir(spark, "term_index"),
+        distance=decontamination.NEAR_WORDS)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "spans")
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "spans", "near_item_ids")
 
 
 def language(spark: SparkSession, folder: str) -> DataFrame:

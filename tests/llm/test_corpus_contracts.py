@@ -78,6 +78,26 @@ def test_benchmark_overlap_marks_every_word_of_every_occurrence(spark, corpus):
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_reordered_and_stretched_phrases_are_near(spark, tmp_path):
+    words = PASSAGE.split()
+    mixed = words[6:] + words[:6]
+    texts = [PASSAGE, " ".join(mixed), " ".join([*words[:5], "very", "very", *words[5:]]), " so ".join(words), " ".join(words[:9]), "dogs lazy", None,
+             " ".join(["on", "hills", *["and"] * 12, "red", *mixed, "on"])]
+    items = [(7, PASSAGE), (8, "lazy dogs"), (9, "on hills far hills")]
+    write(spark, tmp_path, "documents", [(k, t, "en", "s", 0) for k, t in enumerate(texts)], DOCS)
+    write(spark, tmp_path, "benchmark", items, "item_id bigint, text string")
+    got = {r.doc_id: r.near_item_ids for r in queries.benchmark_overlap(spark, str(tmp_path)).collect()}
+    for doc_id, text in enumerate(texts):
+        held, found = (text or "").split(), set()
+        for item_id, item in items:
+            terms = item.split()
+            phrases = [set(terms[a:a + 13]) for a in range(max(1, len(terms) - 12))]
+            if any(p <= set(held[b:b + decontamination.NEAR_WORDS]) for p in phrases for b in range(len(held))):
+                found.add(str(item_id))
+        assert got[doc_id] == sorted(found), text
+    assert "7" in got[1] and "7" in got[2] and "7" not in got[3]
+
+
 def test_large_benchmarks_are_looked_up_in_parts(spark, corpus, monkeypatch):
     folder, _, _ = corpus
     whole = sorted(queries.benchmark_overlap(spark, folder).collect())
