@@ -8,14 +8,21 @@ the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelflow.llm import decontamination, language_id, mixing, near_dedup, queries, token_store
 from panelflow.sources.tables import materialize, read_table, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents whose language can't be determined."""
-    predicted = language_id.predict(docs, language_id.train(docs))
+    """Leave out documents without a letter and those in a language that no labelled document has.
+
+    Without any labelled document, all documents with a letter stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language_id.predict(docs, model, reject_foreign=True)
     return predicted.where(predicted.lang_pred != language_id.UNDETERMINED).select(docs.columns)
 
 

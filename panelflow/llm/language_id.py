@@ -25,6 +25,8 @@ SCORED_BYTES = 1 << 20
 TRAINING_ROWS = 40_000
 TRAINING_TASKS = 16
 UNDETERMINED = "und"
+# How many times likelier evenly spread n-grams must be than the best language for a text to count as foreign.
+FOREIGN_ODDS = 1e6
 
 
 class LanguageModel(NamedTuple):
@@ -82,11 +84,13 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
                          np.log(grams / grams.sum(axis=0)).astype(np.float32))
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, reject_foreign: bool = False) -> DataFrame:
     """Add lang_pred and score (the posterior probability of lang_pred, 0 to 1) to every row.
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every
-    text when the model knows no language.  Columns named lang_pred or score
+    text when the model knows no language.  With ``reject_foreign``, so is a
+    text that no known language explains: one whose n-grams would be
+    ``FOREIGN_ODDS`` times likelier if all buckets were equally common.  Columns named lang_pred or score
     are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -99,11 +103,15 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in slices(batches, "text", SCORED_BYTES):
             texts = flat_texts(rows.column("text"))
             total = np.tile(known.log_prior, (rows.num_rows, 1))
+            even = np.full(rows.num_rows, -np.log(FOREIGN_ODDS))
             for size in SIZES:
                 buckets, offsets = ngram_buckets(texts, size)
+                even -= np.diff(offsets) * np.log(BUCKETS)
                 total += sums(known.log_prob[buckets], offsets)
-            lettered = rows.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
+            lettered = rows.column("_lettered").to_numpy(zero_copy_only=False).astype(bool, copy=True)
             best, sure = np.full(rows.num_rows, len(known.languages)), np.zeros(rows.num_rows)
+            if known.languages and reject_foreign:
+                lettered &= (total - known.log_prior).max(axis=1) >= even
             if known.languages:
                 best = np.where(lettered, total.argmax(axis=1), best)
                 sure = np.where(lettered, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
