@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import (
-    decontamination, fuzzy_lines, language_id, mixing, near_dedup, passages, quality, secrets, token_store, warc)
+    decontamination, divergence, fuzzy_lines, language_id, mixing, near_dedup, passages, quality, secrets, token_store, warc)
 from panelflow.sources.tables import read_table, run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,8 @@ def surplus_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with small sources lifted, in shuffled order."""
     return mixing.mix_sources(documents(spark, folder))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and which words set each source apart."""
+    return divergence.source_divergence(documents(spark, folder))
