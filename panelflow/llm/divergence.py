@@ -1,9 +1,9 @@
 """How far each source's word use lies from that of other sources in its language.
 
 Only terms that enough documents of a language hold are compared.  They are
-found by refining prefixes: documents are counted for the first two bytes of
+found by refining prefixes: documents are counted for the first four bytes of
 all terms, then, among prefixes that enough documents hold, for the first
-four, eight and so on until only whole terms are left.  The long tail of rare
+eight, sixteen and so on until only whole terms are left.  The long tail of rare
 terms falls away with its prefixes and is never grouped or shuffled as a whole.
 
 A document's terms are sorted, so the first term with a given prefix is known
@@ -23,18 +23,20 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.batches import map_batches
 from panelflow.llm.textbytes import LOWER, Texts, byte_table, find_words, flat_texts, slices
+from panelflow.operators.joins import join_dimension
 from panelflow.sources.tables import Workspace, materialize
 
 # Terms are runs of letters; every character beyond ASCII counts as one.
 TERM_BYTES = byte_table(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
-FIRST_PREFIX = 2
+# Prefixes have 2^level bytes.
+FIRST_LEVEL = 2
 SLICE_BYTES = 4 << 20
 # Cells of one block of terms by sources; a block of squared differences takes 8 bytes a cell.
 BLOCK_CELLS = 1 << 20
 
-LOCAL_TERMS = "lang string, source string, term string, fresh bigint, n_docs bigint, n bigint"
+LOCAL_TERMS = "lang string, term string, first_docs array<bigint>, sources array<string>, counts array<bigint>"
 
 
 def shared_lengths(terms: pa.Array, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -55,10 +57,11 @@ def shared_lengths(terms: pa.Array, before: np.ndarray, after: np.ndarray) -> np
 
 
 def local_terms(docs: DataFrame) -> DataFrame:
-    """Terms of each slice of the documents, with the number of documents and of occurrences.
+    """Terms of each slice of the documents, with their occurrences by source.
 
-    ``fresh`` is the shortest prefix length (a power of two) at which the term
-    is the first of its document, in byte order, to have its prefix.
+    ``first_docs[k]`` counts the documents in which the term is the first, in
+    byte order, to start with its first 2^k bytes.  The last entry holds for
+    all longer prefixes too.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", SLICE_BYTES):
@@ -82,66 +85,82 @@ def local_terms(docs: DataFrame) -> DataFrame:
             level = np.zeros(len(held), np.int64)
             level[same + 1] = np.frexp(shared_lengths(terms, term[same], term[same + 1]))[1]
 
-            groups = rows.select(["lang", "source"]).to_pandas().groupby(["lang", "source"], sort=False)
-            names = np.array(list(groups.groups), dtype=object).reshape(-1, 2)
-            code = np.empty(rows.num_rows, np.int64)
-            for k, members in enumerate(groups.indices[tuple(name)] for name in names):
-                code[members] = k
-            keys, place = np.unique((code[doc] * len(terms) + term) * 64 + level, return_inverse=True)
-            group, term = np.divmod(keys >> 6, len(terms))
+            langs, sources = rows.column("lang").dictionary_encode(), rows.column("source").dictionary_encode()
+            in_lang, of_term = np.unique(langs.indices.to_numpy()[doc] * len(terms) + term, return_inverse=True)
+            levels = int(level.max()) + 1
+            first_docs = np.bincount(of_term * levels + level, minlength=len(in_lang) * levels).reshape(-1, levels).cumsum(axis=1)
+            by_source, place = np.unique(of_term * len(sources.dictionary) + sources.indices.to_numpy()[doc], return_inverse=True)
+            lists = np.searchsorted(by_source, np.arange(len(in_lang) + 1) * len(sources.dictionary))
+            lang, term = np.divmod(in_lang, len(terms))
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array(names[group, 0], pa.string()), "source": pa.array(names[group, 1], pa.string()),
-                "term": terms.take(pa.array(term)).cast(pa.large_string()).cast(pa.string()), "fresh": np.int64(1) << (keys & 63),
-                "n_docs": np.bincount(place, minlength=len(keys)), "n": np.bincount(place, n, len(keys)).astype(np.int64)})
+                "lang": langs.dictionary.take(pa.array(lang)), "term": terms.take(pa.array(term)).cast(pa.large_string()).cast(pa.string()),
+                "first_docs": pa.ListArray.from_arrays(np.arange(len(in_lang) + 1, dtype=np.int32) * levels, first_docs.ravel()),
+                "sources": pa.ListArray.from_arrays(lists.astype(np.int32), sources.dictionary.take(pa.array(by_source % len(sources.dictionary)))),
+                "counts": pa.ListArray.from_arrays(lists.astype(np.int32), np.bincount(place, n, len(by_source)).astype(np.int64))})
 
     return map_batches(docs, count, LOCAL_TERMS)
 
 
 def kept_terms(found: DataFrame, least: int, work: Workspace) -> DataFrame:
     """(lang, term) of the terms that at least ``least`` documents of the language hold."""
-    remaining, length = found, FIRST_PREFIX
+    found = found.select("lang", "term", "first_docs")
+    remaining, level = found, FIRST_LEVEL
     while True:
-        prefix = F.substring(F.col("term").cast("binary"), 1, length).alias("prefix")
+        prefix = F.substring(F.col("term").cast("binary"), 1, 1 << level).alias("prefix")
         counted = remaining.groupBy("lang", prefix).agg(
-            F.sum(F.when(F.col("fresh") <= length, F.col("n_docs"))).alias("n_docs"),
-            F.max(F.octet_length("term") > length).alias("cut"))
+            F.sum(F.expr(f"first_docs[least({level}, size(first_docs) - 1)]")).alias("n_docs"),
+            F.max(F.octet_length("term") > 1 << level).alias("cut"))
         frequent = work.write(counted.where(F.col("n_docs") >= least))
         if frequent.where("cut").isEmpty():
             return frequent.select("lang", F.col("prefix").cast("string").alias("term"))
-        remaining = found.withColumn("prefix", prefix).join(frequent, ["lang", "prefix"], "left_semi")
-        length *= 2
+        remaining = join_dimension(found.withColumn("prefix", prefix), frequent.select("lang", "prefix"), ["lang", "prefix"], "left_semi")
+        level += 1
 
 
-def per_billion(n: str, total: str, terms: str) -> str:
-    """SQL for a term's smoothed share in billionths, at least 1; decimals keep it exact for any counts."""
-    return f"1 + (CAST(1000000000 AS DECIMAL(10, 0)) * ({n} + 1)) DIV ({total} + {terms})"
+def per_billion(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """1 + floor(10^9 counts / totals) for counts up to totals, in three steps of 1000, so that no product overflows."""
+    share = np.zeros(np.broadcast_shapes(counts.shape, totals.shape), np.int64)
+    for _ in range(3):
+        digits, counts = np.divmod(1000 * counts, totals)
+        share = 1000 * share + digits
+    return share + 1
 
 
-def pair_sums(shares: DataFrame) -> DataFrame:
-    """Sum of floor((p - q)^2 / q) over all terms, for every two sources (i, j) of a language.
+def compared(held: DataFrame) -> DataFrame:
+    """Distances of term shares: (lang, i, j, value) summed over each batch's terms, and (lang, i, term, value) for overused terms.
 
-    ``shares`` has one row per language and term; ``p`` holds the term's share
-    in every source of the language.
+    ``held`` has one row per language and term: ``used`` lists the sources
+    (by number) that hold the term with their counts, ``totals`` every source's
+    smoothed total, and ``total`` that of the language.
     """
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary):
-                rows = batch.column("p").filter(pc.equal(langs.indices, k))
-                p = rows.flatten().to_numpy().reshape(len(rows), -1)
-                sources = p.shape[1]
-                step = max(1, BLOCK_CELLS // sources)
-                for i in range(sources):
-                    total = np.zeros(sources, np.int64)
-                    for first in range(0, len(p), step):
-                        q = p[first:first + step]
-                        total += ((q[:, i:i + 1] - q) ** 2 // q).sum(axis=0)
+                rows = batch.filter(pc.equal(langs.indices, k))
+                totals = np.array(rows.column("totals")[0].as_py(), np.int64)
+                step = max(1, BLOCK_CELLS // len(totals))
+                sums = np.zeros((len(totals), len(totals)), np.int64)
+                for first in range(0, rows.num_rows, step):
+                    part = rows.slice(first, step)
+                    used = part.column("used")
+                    source, n = (column.to_numpy() for column in used.flatten().flatten())
+                    counts = np.zeros((len(part), len(totals)), np.int64)
+                    counts[np.repeat(np.arange(len(part)), pc.list_value_length(used).to_numpy()), source] = n
+                    p = per_billion(counts + 1, totals)
+                    for i in range(len(totals)):
+                        sums[i] += ((p[:, i:i + 1] - p) ** 2 // p).sum(axis=0)
+                    q = per_billion(counts.sum(axis=1, keepdims=True) + 1, part.column("total").to_numpy()[:, None])
+                    term, source = np.nonzero((counts > 0) & (p > q))
                     yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([lang.as_py()] * sources, pa.string()), "i": np.full(sources, i, np.int32),
-                        "j": np.arange(sources, dtype=np.int32), "value": total})
+                        "lang": pa.repeat(lang, len(term)), "i": source.astype(np.int32), "j": pa.nulls(len(term), pa.int32()),
+                        "term": part.column("term").take(pa.array(term)), "value": ((p - q) ** 2 // q)[term, source]})
+                i, j = np.divmod(np.arange(sums.size, dtype=np.int32), len(totals))
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.repeat(lang, len(i)), "i": i.astype(np.int32), "j": j.astype(np.int32),
+                    "term": pa.nulls(len(i), pa.string()), "value": sums.ravel()})
 
-    return map_batches(shares.select("lang", "p"), add, "lang string, i int, j int, value bigint").groupBy("lang", "i", "j").agg(
-        F.sum("value").alias("value"))
+    return map_batches(held, compare, "lang string, i int, j int, term string, value bigint")
 
 
 def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -164,30 +183,26 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     with Workspace(docs.sparkSession, "divergence") as work:
         found = work.write(local_terms(docs))
         kept = work.write(kept_terms(found, least, work))
-        counts = work.write(found.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
+        held = found.join(kept, ["lang", "term"]).select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("held"))
+        counts = work.write(held.groupBy("lang", "term", F.col("held.sources").alias("source")).agg(F.sum("held.counts").alias("n")))
         terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
         totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
         groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left")
-        groups = work.write(groups.fillna(0, ["total", "terms"]))
-
-        # The sources of each language in order, and every term's share in each of them.
-        sources = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total", "terms"))).alias("sources"))
+        sources = groups.fillna(0, ["total", "terms"]).groupBy("lang").agg(
+            F.sort_array(F.collect_list(F.struct("source", F.expr("total + terms AS total")))).alias("sources"),
+            (F.sum("total") + F.max("terms")).alias("total"))
         sources = work.write(sources)
-        held = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"))
-        shares = held.join(sources, "lang").select(
-            "lang", F.expr(f"transform(sources, s -> {per_billion('coalesce(held[s.source], 0L)', 's.total', 's.terms')})").alias("p"))
-        sums = pair_sums(shares)
-        one = sources.select("lang", F.posexplode("sources").alias("i", "s")).select("lang", "i", F.col("s.source").alias("source"))
-        other = one.select("lang", F.col("i").alias("j"), F.col("source").alias("item"))
-        pairs = one.join(other, "lang").where("i <> j").join(sums, ["lang", "i", "j"], "left").select(
+        numbered = work.write(sources.select("lang", F.posexplode("sources").alias("i", "s")).select("lang", "i", "s.source"))
+
+        held = join_dimension(counts, numbered, ["lang", "source"], "inner").groupBy("lang", "term").agg(F.collect_list(F.struct("i", "n")).alias("used"))
+        held = join_dimension(held, sources.select("lang", F.col("sources.total").alias("totals"), "total"), "lang", "inner")
+        distances = work.write(compared(held))
+        sums = distances.where("j IS NOT NULL").groupBy("lang", "i", "j").agg(F.sum("value").alias("value"))
+        other = numbered.select("lang", F.col("i").alias("j"), F.col("source").alias("item"))
+        pairs = numbered.join(other, "lang").where("i <> j").join(sums, ["lang", "i", "j"], "left").select(
             "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
-
-        overall = counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"))
-        of_lang = groups.groupBy("lang").agg(F.sum("total").alias("all_total"))
-        used = counts.join(overall, ["lang", "term"]).join(groups, ["lang", "source"]).join(of_lang, "lang").select(
-            "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-            F.expr(per_billion("n", "total", "terms")).alias("p"), F.expr(per_billion("all_n", "all_total", "terms")).alias("q"))
-        used = used.where("p > q").select("lang", "source", "part", "item", F.expr("(p - q) * (p - q) DIV q").alias("value"))
+        used = join_dimension(distances.where("j IS NULL"), numbered, ["lang", "i"], "inner").select(
+            "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
 
         in_group = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
         ranked = lambda rows: rows.withColumn("rank", F.row_number().over(in_group))
