@@ -161,6 +161,18 @@ def enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(p, attrs, how="left")
 
 
+def expand_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known location with its daily facts; a location without any has one row with a NULL date and NULL figures.
+
+    Facts meet the small side in a broadcast join and are not shuffled for it.
+    Only the names of locations with facts are compared to find those without.
+    """
+    facts = read_facts(spark, folder).where(F.col("location").isNotNull() & iso_date("date").isNotNull())
+    attrs = entity_attributes(read_entities(spark, folder))
+    matched = enrich(compact_facts(facts), attrs, how="inner")
+    return matched.unionByName(missing_keys(attrs, facts, "location"), allowMissingColumns=True)
+
+
 def date_span(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest day, row count and location count of the panel."""
     p = compact_facts(read_facts(spark, folder).where(F.col("location").isNotNull()), [])
@@ -275,6 +287,9 @@ ENRICHED_PANEL_SQL = _panel_sql(
     + ", ".join(f"e.{c}" for c in S.MODELLED_ATTRIBUTES[1:])
     + " FROM panel p LEFT JOIN entities e ON p.location = e.location")
 
+EXPAND_ENTITIES_SQL = ENRICHED_PANEL_SQL.replace("p.location, p.date", "e.location, p.date").replace(
+    "FROM panel p LEFT JOIN entities e ON", "FROM entities e LEFT JOIN (SELECT * FROM panel WHERE date IS NOT NULL) p ON")
+
 LOCATION_HISTORY_SQL = _panel_sql(
     "SELECT date, " + ", ".join(f'"{c}"' for c in S.MEASURES) + f', "{S.UNITS}" FROM panel '
     "WHERE location = 'Quenmark'")
