@@ -2,9 +2,10 @@
 
 Only terms that enough documents of a language hold are compared.  They are
 found by refining prefixes: documents are counted for the first four bytes of
-all terms, then, among prefixes that enough documents hold, for the first
-eight, sixteen and so on until only whole terms are left.  The long tail of rare
-terms falls away with its prefixes and is never grouped or shuffled as a whole.
+all terms, then, among prefixes that enough documents hold, for the first eight,
+sixteen and so on
+until only whole terms are left.  The long tail of rare terms falls away with
+its prefixes and is never grouped or shuffled as a whole.
 
 A document's terms are sorted, so the first term with a given prefix is known
 where the text is read, and the documents of a prefix are counted exactly by
@@ -31,8 +32,9 @@ TERM_BYTES = byte_table(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Prefixes have 2^level bytes.
-FIRST_LEVEL = 2
-SLICE_BYTES = 4 << 20
+FIRST_LEVEL, LEVEL_STEP = 2, 1
+# Terms are counted over so much text at a time; the more, the fewer rows are written.
+SLICE_BYTES = 16 << 20
 # Cells of one block of terms by sources; a block of squared differences takes 8 bytes a cell.
 BLOCK_CELLS = 1 << 20
 
@@ -56,6 +58,18 @@ def shared_lengths(terms: pa.Array, before: np.ndarray, after: np.ndarray) -> np
     return shared
 
 
+def gathered(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold about ``max_bytes``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(b.nbytes for b in held) + batch.nbytes > max_bytes:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def local_terms(docs: DataFrame) -> DataFrame:
     """Terms of each slice of the documents, with their occurrences by source.
 
@@ -64,7 +78,7 @@ def local_terms(docs: DataFrame) -> DataFrame:
     all longer prefixes too.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", SLICE_BYTES):
+        for rows in slices(gathered(batches, SLICE_BYTES), "text", SLICE_BYTES):
             texts = flat_texts(rows.column("text"))
             texts = Texts(LOWER[texts.data], texts.offsets)
             starts, ends, offsets = find_words(texts, TERM_BYTES)
@@ -114,7 +128,7 @@ def kept_terms(found: DataFrame, least: int, work: Workspace) -> DataFrame:
         if frequent.where("cut").isEmpty():
             return frequent.select("lang", F.col("prefix").cast("string").alias("term"))
         remaining = join_dimension(found.withColumn("prefix", prefix), frequent.select("lang", "prefix"), ["lang", "prefix"], "left_semi")
-        level += 1
+        level += LEVEL_STEP
 
 
 def per_billion(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
