@@ -2,8 +2,8 @@
 
 Only terms that enough documents of a language hold are compared.  They are
 found by refining prefixes: documents are counted for the first four bytes of
-all terms, then, among prefixes that enough documents hold, for the first eight,
-sixteen and so on
+all terms, then, among prefixes that enough documents hold, for the first 16,
+64 and so on
 until only whole terms are left.  The long tail of rare terms falls away with
 its prefixes and is never grouped or shuffled as a whole.
 
@@ -32,7 +32,7 @@ TERM_BYTES = byte_table(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Prefixes have 2^level bytes.
-FIRST_LEVEL, LEVEL_STEP = 2, 1
+FIRST_LEVEL, LEVEL_STEP = 2, 2
 # Terms are counted over so much text at a time; the more, the fewer rows are written.
 SLICE_BYTES = 16 << 20
 # Cells of one block of terms by sources; a block of squared differences takes 8 bytes a cell.
