@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from panelflow import schema as S
 from panelflow.functions.values import parse_number, utc_date, whole_number
 from panelflow.sources import feed
-from panelflow.sources.tables import materialize, overwrite, read_table, run_dir
+from panelflow.sources.tables import Workspace, materialize, overwrite, read_if_exists, read_table, replace_partitions, run_dir
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_files")
 
 
+def with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month", F.date_format("date", "yyyy-MM"))
+
+
 def quarantine_bad_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Feed files whose body is not exactly one JSON object, written to a quarantine list."""
     out = output or run_dir(spark, "quarantine_bad_files")
@@ -127,7 +131,7 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     The fact table has every known measure column, plus one column per new
     key found in the daily objects (see ``feed.fact_columns``).
 
-    Writes ``facts`` (partitioned by date), ``locations`` and
+    Writes ``facts`` (partitioned by month), ``locations`` and
     ``quarantine`` under ``output`` and returns the facts table as written.
     """
     out = output or run_dir(spark, "initial_load")
@@ -138,7 +142,7 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
     recs = materialize(feed.records(feed.first_deliveries(files)), "feed_records")
     objs = feed.daily_objects(recs)
     keys = feed.fact_columns(objs)
-    overwrite(flatten_facts(objs, keys), f"{out}/facts", partition_by=["date"])
+    overwrite(with_month(flatten_facts(objs, keys)), f"{out}/facts", partition_by=["month"])
     overwrite(entity_rows(recs), f"{out}/locations")
     return spark.read.parquet(f"{out}/facts").select("location", "date", *keys)
 
@@ -146,18 +150,28 @@ def initial_load(spark: SparkSession, folder: str, output: str | None = None) ->
 def load_day(spark: SparkSession, files: DataFrame, day: str, facts_path: str, quarantine_path: str) -> DataFrame:
     """Load one day's facts from the snapshots into the facts table, and return them.
 
-    The table is partitioned by date, so the load overwrites that day's folder
-    and touches no other, also when the snapshots hold nothing for the day.  A
-    load that stops midway leaves its own day incomplete until it runs again.
-    The location table is not touched.
+    The table is partitioned by month.  The day's month is written anew, with
+    its other days as they are, and takes the place of the old one when it is
+    complete; no other month is touched.  The day's stored rows go even if the
+    snapshots hold nothing for it.  The location table is not touched.
     """
     overwrite(feed.invalid_files(files), quarantine_path)
     objs = feed.daily_objects(feed.records(feed.first_deliveries(files)))
     objs = materialize(objs.where(F.col("date") == F.lit(day).cast("date")), "daily_objects")
     keys = feed.fact_columns(objs)
-    overwrite(flatten_facts(objs, keys).drop("date"), f"{facts_path}/date={day}")
-    loaded = spark.read.parquet(f"{facts_path}/date={day}")
-    return loaded.select("location", F.lit(day).cast("date").alias("date"), *keys)
+    loaded = materialize(flatten_facts(objs, keys), "daily_facts")
+    stored = read_if_exists(spark, facts_path)
+    with Workspace(spark, "load_day") as work:
+        month = with_month(loaded)
+        if stored is not None:
+            others = stored.where((F.col("month") == day[:7]) & (F.col("date") != F.lit(day).cast("date")))
+            month = month.unionByName(others, allowMissingColumns=True)
+        month = work.write(month)
+        if month.isEmpty():
+            overwrite(month.drop("month"), f"{facts_path}/month={day[:7]}")
+        else:
+            replace_partitions(month, facts_path, ["month"])
+    return loaded.select("location", "date", *keys)
 
 
 def daily_load(spark: SparkSession, folder: str, day: str = "2021-05-03", output: str | None = None) -> DataFrame:
