@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from panelflow import schema as S
 from panelflow.functions.values import ISO_DATE_PATTERN, is_bad_number_text, iso_date, whole_number
 from panelflow.operators.joins import missing_keys
+from panelflow.operators.running import running_totals
 from panelflow.operators.stats import long_format
 from panelflow.plans.panel import (
     compact_facts, entity_attributes, entity_dimension, enrich, latest_entities, read_entities, read_facts,
@@ -198,7 +199,8 @@ def value_counts(spark: SparkSession, folder: str, column: str = S.UNITS) -> Dat
     p = compact_facts(read_facts(spark, folder), [column])
     vc = p.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"))
-    return vc.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value"))).cast("int"))
+    ranked = running_totals(vc, [], [F.col("n").desc(), F.col("value")], {"rank": F.lit(1)})
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_rows(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
