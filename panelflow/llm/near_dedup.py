@@ -9,10 +9,11 @@ one case in ten million.
 A bucket of equal bands may hold any number of documents, so its pairs are
 never listed.  Documents with equal shingle sets are first reduced to one.
 Then each document is compared with its bucket's most central member, the one
-that shares most bands with others.  Documents that this leaves in different
-groups are put in signature order, in which the most similar ones lie next to
-each other, and compared with their neighbours.  Every link is confirmed on
-the full shingle sets.
+that shares most bands with others, which puts most copies into one group.
+Where a bucket still holds several groups, every member outside its largest
+group is compared with all members of other groups.  Crowded buckets do this in
+blocks of bounded size, which return no more links than they have members.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ from panelflow.sources.tables import Workspace, materialize
 PERMUTATIONS = 64
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
-NEIGHBOURS = 8
+# Buckets up to this size list the pairs of different groups; larger ones compare blocks of members.
+SMALL_BUCKET = 16
+# Size of a block: documents, and shingles in all their sets.
+BLOCK_DOCS = 256
+BLOCK_SHINGLES = 1 << 19
 
 FACTORS = (mix(np.arange(1, PERMUTATIONS + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 TERMS = (mix(np.arange(1001, PERMUTATIONS + 1001)) >> np.uint64(32)).astype(np.uint32)
@@ -107,32 +112,94 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def central_pairs(members: DataFrame, work: Workspace) -> DataFrame:
     """Each bucket member with the bucket's member that shares most bands with other documents."""
     shared = work.write(members.groupBy("doc_id").agg(F.sum("size").alias("shared")))
-    centres = work.write(members.join(shared, "doc_id").groupBy("band").agg(F.max_by("doc_id", "shared").alias("centre")))
+    centres = work.write(members.join(shared, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("centre")))
     return (members.select("band", "doc_id").join(centres, "band").where("doc_id <> centre")
             .select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
-def neighbour_pairs(members: DataFrame) -> DataFrame:
-    """Members of the same bucket but of different groups that lie close together in signature order."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("band", "component", "doc_id")])
-            rows = rows if kept is None else np.concatenate([kept, rows], axis=1)
-            new = 0 if kept is None else kept.shape[1]
-            kept = rows[:, -NEIGHBOURS:]
-            found = []
-            for k in range(1, min(NEIGHBOURS, rows.shape[1] - 1) + 1):
-                later = np.arange(max(k, new), rows.shape[1])
-                same = later[(rows[0, later] == rows[0, later - k]) & (rows[1, later] != rows[1, later - k])]
-                found.append(np.stack([rows[2, same - k], rows[2, same]]))
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    order = ["band", "next_band", "third_band", "doc_id"]
-    return (members.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "component", "doc_id")
-            .mapInArrow(pair, "a bigint, b bigint").distinct())
+def split_buckets(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """Members of the buckets that hold several groups; ``outside`` marks those outside the bucket's largest group."""
+    placed = work.write(members.join(groups, members.doc_id == groups.id, "left").select(
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    split = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"),
+        F.sum("n").alias("size"), F.sum("shingles").alias("shingles")).where("groups > 1").drop("groups")
+    return work.write(placed.join(split, "band").withColumn("outside", F.expr("component <> largest")).drop("largest"))
+
+
+def pairs_across_groups(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of the same bucket but of different groups."""
+    other = members.where("outside").select("band", F.col("doc_id").alias("other_id"), F.col("component").alias("other_component"))
+    return members.join(other, "band").where("component <> other_component").select(
+        F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")).distinct()
+
+
+def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of every set on the left with every set on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    both = np.zeros((len(left), len(right)))
+    for k in range(0, len(shared), 4096):
+        part = shared[k:k + 4096]
+        sides = []
+        for sets in (left, right):
+            held = np.zeros((len(sets), len(part)), np.float32)
+            for row, values in zip(held, sets):
+                values = values[np.searchsorted(values, part[0]):np.searchsorted(values, part[-1], side="right")]
+                place = np.searchsorted(part, values)
+                row[place[part[place] == values]] = 1
+            sides.append(held)
+        both += sides[0] @ sides[1].T
+    return both
+
+
+def joining_links(groups_a: np.ndarray, groups_b: np.ndarray) -> list[int]:
+    """Indexes of links between groups that suffice to join all groups which the links join."""
+    parent = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    kept = []
+    for k, (a, b) in enumerate(zip(groups_a.tolist(), groups_b.tolist())):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[a] = b
+            kept.append(k)
+    return kept
+
+
+def links_across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups of each crowded bucket, found block by block.
+
+    Members outside the largest group are on the left, all members on the
+    right; both sides are cut into blocks by doc_id, and every block on the
+    left meets every one on the right in a task of its own.
+    """
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    placed = members.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)").cast("int"))
+    every = F.explode(F.expr("sequence(0, blocks - 1)"))
+    left = placed.where("outside").select("band", "doc_id", "component", F.lit(True).alias("on_left"), F.col("block").alias("i"), every.alias("j"))
+    right = placed.select("band", "doc_id", "component", F.lit(False).alias("on_left"), every.alias("i"), F.col("block").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        on_left = table.column("on_left").to_numpy()
+        ids, groups = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+        a = b = np.zeros(0, np.int64)
+        if on_left.any() and not on_left.all():
+            shingles = [s.values.to_numpy().view(np.uint64) for s in table.column("shingles")]
+            one, other = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+            both = common_sizes([shingles[k] for k in one], [shingles[k] for k in other])
+            sizes = np.array([len(s) for s in shingles])
+            union = sizes[one][:, None] + sizes[other][None, :] - both
+            row, column = np.nonzero((100 * both >= percent * union) & (groups[one][:, None] != groups[other][None, :]))
+            kept = joining_links(groups[one[row]], groups[other[column]])
+            a, b = ids[one[row[kept]]], ids[other[column[kept]]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return left.union(right).join(sets, "doc_id").groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -148,9 +215,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with Workspace(docs.sparkSession, "near_dedup") as work:
         signed = work.write(signatures(docs, words))
         classes = work.write(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        banded = signed.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "bands", F.posexplode("bands").alias("k", "band"))
-        following = lambda n: F.col("bands")[(F.col("k") + n) % BANDS]
-        banded = work.write(banded.select("doc_id", "band", following(1).alias("next_band"), following(2).alias("third_band")))
+        banded = work.write(signed.join(classes.select("doc_id"), "doc_id", "left_semi")
+                            .select("doc_id", "n_shingles", F.explode("bands").alias("band")))
         buckets = work.write(banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
         members = work.write(banded.join(buckets, "band"))
         compared = work.write(members.select("doc_id").distinct())
@@ -160,13 +226,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = work.write(confirmed(central, sets, percent))
         grouped = components(links, work)
 
-        placed = work.write(members.join(grouped, members.doc_id == grouped.id, "left").select(
-            "band", "next_band", "third_band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        split = work.write(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                           .where("low < high").select("band"))
-        close = neighbour_pairs(placed.join(split, "band", "left_semi"))
+        split = split_buckets(members, grouped, work)
         tested = central.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        more = work.write(confirmed(close.join(tested, ["a", "b"], "left_anti"), sets, percent))
+        close = work.write(pairs_across_groups(split.where(F.col("size") <= SMALL_BUCKET)).join(tested, ["a", "b"], "left_anti"))
+        crowded = links_across_groups(split.where(F.col("size") > SMALL_BUCKET), sets, percent)
+        more = work.write(confirmed(close, sets, percent).union(crowded))
         if not more.isEmpty():
             grouped = components(links.union(more), work)
 

@@ -61,6 +61,23 @@ def test_groups_equal_brute_force(spark, family_rows, n):
     assert got == brute_groups(family_rows, n)
 
 
+def test_large_family_keeps_all_links(spark):
+    """Texts from one template, most of them close to the template but not to each other."""
+    rng = random.Random(21)
+    template = words(rng, 200)
+    rows = []
+    for k in range(1500):
+        text = template[:]
+        for place in rng.sample(range(200), 3 if k % 100 == 7 else 9):
+            text[place] = f"w{k}x{place}"
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs, 2).collect()}
+    expected = brute_groups(rows, 2)
+    assert 1 < sum(kept for *_, kept in expected.values()) < 1500
+    assert got == expected
+
+
 def test_groups_of_a_whole_table(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in queries.documents(spark, sf0001).select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in queries.near_duplicate_groups(spark, sf0001).collect()}
