@@ -1,10 +1,14 @@
-"""Passages that several documents share, found by content-defined chunking.
+"""Passages that occur more than once in a corpus, found by content-defined chunking.
 
 A gear hash rolls over each text's bytes, and a chunk ends after a word where
 the hash of the last 16 bytes is small.  Cuts depend on nothing else, so an
 insertion changes the chunks around it and no others, and a passage copied
-into another document is cut there in the same places.  Chunks are compared by
-digest; runs of consecutive shared chunks make passages.
+into another document is cut there in the same places.
+
+A chunk is a few words long, and many short phrases recur by chance.  So from
+each chunk on, as many chunks as make up a passage are compared together, by a
+digest of their digests.  Two places with equal digests hold the same words in
+the same order; overlapping ones are joined into spans.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ WINDOW = 16
 CUT_BELOW = np.uint32(1 << 30)
 PASSAGE_WORDS = 16
 
-CHUNKS = "doc_id bigint, start int, end int, digest bigint"
+STRETCHES = "doc_id bigint, start int, end int, digest bigint"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -51,8 +55,11 @@ def chunk_ends(texts: Texts, ends: np.ndarray, offsets: np.ndarray) -> np.ndarra
     return np.flatnonzero(cut)
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """All chunks of all texts: word range within the text and digest.  NULL and blank texts have none."""
+def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """From each chunk on, the fewest whole chunks that hold ``min_words`` words: word range within the text and digest.
+
+    Texts with fewer words, NULL and blank texts have none.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             texts = flat_texts(rows.column("text"))
@@ -63,37 +70,55 @@ def chunks(docs: DataFrame) -> DataFrame:
             first = np.concatenate([[0], last[:-1] + 1])
             text = np.searchsorted(offsets, first, side="right") - 1
             data = memoryview(texts.data)
-            digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts[first].tolist(), ends[last].tolist())]
+            digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts[first].tolist(), ends[last].tolist())], np.uint64)
+            final = np.searchsorted(last, first + min_words - 1)
+            whole = np.flatnonzero(first + min_words <= offsets[text + 1])
+            final = final[whole]
+            joined = digests[whole]
+            for k in range(1, min_words):
+                longer = np.flatnonzero(whole + k <= final)
+                if not len(longer):
+                    break
+                joined[longer] = mix(joined[longer] * np.uint64(0x9E3779B97F4A7C15) + digests[whole[longer] + k])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id").to_numpy()[text],
-                "start": (first - offsets[text]).astype(np.int32),
-                "end": (last + 1 - offsets[text]).astype(np.int32),
-                "digest": np.array(digests, dtype=np.uint64).view(np.int64)})
+                "doc_id": rows.column("doc_id").to_numpy()[text[whole]],
+                "start": (first - offsets[text])[whole].astype(np.int32),
+                "end": (last[final] + 1 - offsets[text[whole]]).astype(np.int32),
+                "digest": joined.view(np.int64)})
+
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), cut, STRETCHES)
+
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), cut, CHUNKS)
+def united(found: DataFrame) -> DataFrame:
+    """Word ranges of each document with overlapping and adjoining ones joined: doc_id, start, end."""
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    return (found.withColumn("apart", apart).withColumn("span", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Documents that share passages of at least ``min_words`` words in whole chunks with another document.
-
-    Returns doc_id, n_repeated_words, n_surplus_words and spans (word ranges,
-    words ending at ASCII white space).  The words of a passage are surplus
-    where a document with a smaller doc_id holds them too.  The chunks at a
-    passage's ends are usually cut elsewhere in other documents, so a span
-    falls short of the passage by about four words on either side.  Documents
-    without a shared passage have no row.
+    """Documents with passages of at least ``min_words`` words in whole chunks that occur elsewhere too.
+
+    Elsewhere is another document or another place of the same one.  Returns
+    doc_id, n_repeated_words, n_surplus_words, spans and surplus_spans (word
+    ranges, words ending at ASCII white space).  Surplus is every occurrence
+    but the first, by doc_id and place.  The chunks at a passage's ends are
+    usually cut elsewhere in other documents, so a span falls short of the
+    passage by about four words on either side.  Documents without a repeated
+    passage have no row.
     """
     with Workspace(docs.sparkSession, "passages") as work:
-        shared = work.write(chunks(docs).groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                            .where("first_doc < last_doc").select("digest", "first_doc"))
-        found = chunks(docs).join(shared, "digest").select("doc_id", "start", "end", F.expr("doc_id > first_doc").alias("surplus"))
-        in_text = Window.partitionBy("doc_id").orderBy("start")
-        new_run = F.coalesce(F.lag("end").over(in_text) != F.col("start"), F.lit(True)).cast("int")
-        runs = (found.withColumn("new_run", new_run).withColumn("run", F.sum("new_run").over(in_text))
-                .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                              F.sum(F.expr("IF(surplus, end - start, 0)")).alias("surplus"))
-                .where(F.expr(f"end - start >= {min_words}")))
-        result = runs.groupBy("doc_id").agg(
-            F.sum(F.expr("end - start")).cast("bigint").alias("n_repeated_words"), F.sum("surplus").cast("bigint").alias("n_surplus_words"),
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        place = F.struct("doc_id", "start")
+        repeated = work.write(stretches(docs, min_words).groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                              .where("n > 1").select("digest", "first"))
+        found = work.write(stretches(docs, min_words).join(repeated, "digest").select("doc_id", "start", "end", (place != F.col("first")).alias("surplus")))
+        listed = lambda spans, words, name: united(spans).groupBy("doc_id").agg(
+            F.sum(F.expr("end - start")).cast("bigint").alias(words), F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
+        every = listed(found, "n_repeated_words", "spans")
+        surplus = listed(found.where("surplus"), "n_surplus_words", "surplus_spans")
+        result = every.join(surplus, "doc_id", "left").select(
+            "doc_id", "n_repeated_words", F.coalesce("n_surplus_words", F.lit(0)).alias("n_surplus_words"), "spans",
+            F.coalesce("surplus_spans", F.expr("filter(spans, s -> false)")).alias("surplus_spans"))
         return materialize(result, "passages")

@@ -101,6 +101,37 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert 0 < row.n_surplus_words <= row.n_repeated_words if doc_id > first else row.n_surplus_words == 0
 
 
+def test_passages_equal_brute_force(spark):
+    """Whatever is reported occurs elsewhere in the same words, and every long repeated run is reported.
+
+    The texts are made of a few phrases in random order, so short runs recur all the time.
+    """
+    rng = random.Random(31)
+    phrases = [words(rng, rng.randint(3, 7)) for _ in range(60)]
+    jumble = lambda n: [w for _ in range(n) for w in rng.choice(phrases)]
+    long_run = words(rng, 60)
+    texts = [jumble(rng.randint(0, 60)) for _ in range(80)]
+    texts += [jumble(5) + long_run + jumble(5) + long_run + jumble(2), words(rng, 400)]
+    least = passages.PASSAGE_WORDS
+    places = {}
+    for k, text in enumerate(texts):
+        for i in range(len(text) - least + 1):
+            places.setdefault(tuple(text[i:i + least]), []).append((k, i))
+    repeated = [set() for _ in texts]
+    for found in places.values():
+        for k, i in found if len(found) > 1 else []:
+            repeated[k].update(range(i, i + least))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    for k, held in enumerate(repeated):
+        spans = got[k].spans if k in got else []
+        marked = {i for s in spans for i in range(s.start, s.end)}
+        assert marked <= held and len(marked) == (got[k].n_repeated_words if k in got else 0)
+    own = got[len(texts) - 2]
+    assert len(own.spans) >= 2 and 30 < own.n_surplus_words < 61 + 2 * least
+    assert own.surplus_spans[-1].start > 60 and len(texts) - 1 not in got
+
+
 def test_crowded_line_buckets_lose_no_link(spark):
     """Orders of the same words share a hash without being similar, so most links lie across the groups of a bucket."""
     rng = random.Random(3)
