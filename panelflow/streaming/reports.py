@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from panelflow import schema as S
 from panelflow.functions.values import utc_date, utc_midnight
-from panelflow.operators.joins import attach_row
 from panelflow.operators.versions import latest_per_key
 from panelflow.sources.reports import REPORT_SCHEMA, latest_per_pair, parse_reports
 from panelflow.sources.tables import read_if_exists, replace_partitions, run_dir, stream_source_path, table_path
@@ -202,28 +201,39 @@ def counted_reports(parsed: DataFrame, allowance_days: int = 14) -> DataFrame:
 
 def run_weekly_cases(spark: SparkSession, source: str, out: str, allowance_days: int = 14,
                      trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Store each batch's latest counted report per (location, date) in ``out/days`` and its last arrival in ``out/arrivals``."""
+    """Store each batch's latest counted report per (location, date) in ``out/days``, and in ``out/closed`` the weeks it closes.
+
+    A week closes with the first report that arrives at or after its deadline.
+    ``out/progress`` holds the last closed week as of each batch, so a repeated
+    batch closes the same weeks again and replaces what it wrote before.
+    """
     def keep(batch: DataFrame, batch_id: int) -> None:
         counted = counted_reports(parse_reports(batch), allowance_days)
         store_batch(latest_per_pair(counted, ["new_cases", "week_start"]), f"{out}/days", batch_id)
-        store_batch(batch.agg(F.max("received_at").alias("last_arrival")), f"{out}/arrivals", batch_id)
+        last_closed = F.date_sub(utc_date(F.max("received_at")), 7 + allowance_days)
+        store_batch(batch.agg(last_closed.alias("last_closed")), f"{out}/progress", batch_id)
+        progress = spark.read.parquet(f"{out}/progress").agg(
+            F.max(F.when(F.col(BATCH) < batch_id, F.col("last_closed"))).alias("before"), F.max("last_closed").alias("now")).first()
+        closing = F.col("week_start") <= F.lit(progress["now"])
+        if progress["before"] is not None:
+            closing &= F.col("week_start") > F.lit(progress["before"])
+        store_batch(weekly_cases(spark, out, closing), f"{out}/closed", batch_id)
 
     return _start(read_stream(spark, source, max_files_per_trigger), f"{out}/_checkpoint", trigger, foreach_batch=keep)
 
 
-def weekly_cases(spark: SparkSession, out: str) -> DataFrame:
-    """New cases and reported days per location and week so far."""
-    none = counted_reports(_no_reports(spark))
-    days = latest_per_pair(stored(spark, f"{out}/days", none), ["new_cases", "week_start"])
-    return days.groupBy("location", F.col("week_start").cast("date").alias("week_start")).agg(
+def weekly_cases(spark: SparkSession, out: str, weeks=None) -> DataFrame:
+    """New cases and reported days per location and week so far; ``weeks`` is a condition on ``week_start``."""
+    days = stored(spark, f"{out}/days", counted_reports(_no_reports(spark)))
+    if weeks is not None:
+        days = days.where(weeks)
+    return latest_per_pair(days, ["new_cases", "week_start"]).groupBy("location", F.col("week_start").cast("date").alias("week_start")).agg(
         F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).cast("int").alias("n_days"))
 
 
-def closed_weeks(spark: SparkSession, out: str, allowance_days: int = 14) -> DataFrame:
-    """The weeks whose deadline has passed in arrival time, which no further report can change."""
-    arrivals = stored(spark, f"{out}/arrivals", spark.createDataFrame([], "last_arrival timestamp"))
-    weeks = attach_row(weekly_cases(spark, out), arrivals.agg(F.max("last_arrival").alias("now")))
-    return weeks.where(deadline(allowance_days) <= F.col("now")).drop("now")
+def closed_weeks(spark: SparkSession, out: str) -> DataFrame:
+    """The totals written when each week closed.  They are final as long as reports are read in order of arrival."""
+    return stored(spark, f"{out}/closed", weekly_cases(spark, out).limit(0))
 
 
 def stream_weekly_cases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

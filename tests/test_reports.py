@@ -300,3 +300,23 @@ def test_closed_weeks_are_emitted_once_with_final_totals(spark, sf001, scratch):
     for (_, ws) in keys:
         deadline = dt.datetime.combine(ws + dt.timedelta(days=21), dt.time(), UTC)
         assert deadline <= now.astimezone(UTC)
+
+
+def test_each_week_is_written_by_the_batch_that_closes_it(spark, scratch):
+    def report(number, day, arrival, cases):
+        return number, dt.datetime.fromisoformat(arrival).replace(tzinfo=UTC), json.dumps({"location": "A", "date": day, "new_cases": cases})
+
+    # The week of Monday 3 January closes on the 24th at midnight.
+    batches = [
+        [report(1, "2022-01-03", "2022-01-04T08:00:00", 5), report(2, "2022-01-09", "2022-01-23T23:59:59", 2)],
+        [report(3, "2022-01-10", "2022-01-24T00:00:00", 7), report(4, "2022-01-04", "2022-01-24T00:00:01", 100)],
+        [report(5, "2022-01-24", "2022-01-25T09:00:00", 1)],
+        [report(6, "2022-01-25", "2022-01-31T09:00:00", 1)],
+    ]
+    src, out = f"{scratch}/closing-{uuid.uuid4().hex}", f"{scratch}/weeks-{uuid.uuid4().hex}"
+    for batch in batches:
+        spark.createDataFrame(batch, streams.REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        streams._run(streams.run_weekly_cases(spark, src, out))
+    closed = spark.read.parquet(f"{out}/closed").orderBy("week_start").collect()
+    assert [(r["week_start"].isoformat(), r["new_cases"], r["n_days"], r["batch_id"]) for r in closed] == [
+        ("2022-01-03", 7.0, 2, 1), ("2022-01-10", 7.0, 1, 3)]
