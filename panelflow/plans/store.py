@@ -88,12 +88,17 @@ def conform_columns(spark: SparkSession, folder: str, start: str = "2022-04-01",
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows that repeat another row exactly (date and snapshot_at not compared)."""
+    """Stored rows that repeat another row exactly (date and snapshot_at not compared).
+
+    Rows are compared by SHA-256 digest, so the many text columns stay out of the shuffle.
+    """
     facts = read_facts(spark, folder)
     compared = [c for c in facts.columns if c not in ("date", "snapshot_at")]
-    per = facts.groupBy(*compared).count()
-    return per.agg(F.sum("count").cast("bigint").alias("n_rows"),
-                   (F.sum("count") - F.count(F.lit(1))).cast("bigint").alias("n_duplicates"))
+    # JSON names every value's column and escapes texts, so different rows never read the same.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*compared)), 256))
+    per = facts.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    n_rows = F.coalesce(F.sum("copies"), F.lit(0))
+    return per.agg(n_rows.alias("n_rows"), (n_rows - F.count(F.lit(1))).alias("n_duplicates"))
 
 
 def fact_revision_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,3 +145,12 @@ def test_rows_with_bad_cells_are_quarantined_whole(spark, scratch):
     cells = store.cast_measures_strict(spark, write_tables(spark, scratch, rows, EDGE_ENTITIES), output=out).collect()
     assert [(r["location"], r["column"], r["value"]) for r in cells] == [("A", "new_cases", "n/a")]
     assert [r["total_cases"] for r in spark.read.parquet(out).collect()] == ["7"]
+
+
+def test_duplicate_count_tells_columns_and_missing_values_apart(spark, scratch):
+    rows = [dict(location="A", total_cases="1"), dict(location="A", new_cases="1"), dict(location="A", total_cases="1", date="2022-01-02"),
+            dict(location="A"), dict(location="A", total_cases=""), dict(location='A","total_cases":"1'), dict()]
+    counted = store.duplicate_count(spark, write_tables(spark, scratch, rows, [])).first()
+    assert (counted["n_rows"], counted["n_duplicates"]) == (7, 1)
+    counted = store.duplicate_count(spark, write_tables(spark, scratch, [], [])).first()
+    assert (counted["n_rows"], counted["n_duplicates"]) == (0, 0)
