@@ -80,7 +80,7 @@ def scan(versions: DataFrame, ledger: str, key: str = "path", rules: tuple[Rule,
     """(key, blob, found): the secrets of every row of ``versions`` (key, text), by way of the ledger at ``ledger``.
 
     ``found`` lists start, place (the rule's position in ``rules``), kind and
-    end.  NULL text counts as empty.  Rows with the same key are all reported.
+    end.  NULL text counts as empty.  Rows with the same key, or none, are all reported.
     The ledger is created by the first scan.  Other columns are not read.
     """
     spark = versions.sparkSession
@@ -96,8 +96,8 @@ def scan(versions: DataFrame, ledger: str, key: str = "path", rules: tuple[Rule,
             known = work.write(before.groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("known")))
             unseen = first.join(known, "blob", "left").select(
                 "blob", key, F.array_except(tags, F.coalesce("known", F.array().cast("array<string>"))).alias("wanted")).where("size(wanted) > 0")
-        unseen = work.write(unseen.withColumnRenamed("blob", "seen_blob"))
-        scanned = contents.join(unseen, key).where("blob = seen_blob").select(
+        unseen = work.write(unseen.select(F.col("blob").alias("unseen_blob"), F.col(key).alias("unseen_key"), "wanted"))
+        scanned = contents.join(unseen, (F.col("blob") == F.col("unseen_blob")) & F.col(key).eqNullSafe(F.col("unseen_key"))).select(
             "blob", F.col("wanted").alias("scanned"), scan_text(F.col("text"), F.col("wanted"), rules).alias("found"))
         append(scanned, ledger)
     current = {rule.kind: rule.tag for rule in rules}
