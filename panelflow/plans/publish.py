@@ -10,6 +10,9 @@ from panelflow.functions.values import iso_date
 from panelflow.plans.panel import compact_facts, entity_dimension, read_entities, read_facts
 from panelflow.sources.tables import overwrite, run_dir, table_path
 
+# A record with a long history takes a megabyte, and readers hold thousands of rows of a row group at once.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 32, "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def finite(column: str) -> F.Column:
     """The number, or NULL where JSON has no form for it."""
@@ -45,12 +48,13 @@ def publish_snapshot(spark: SparkSession, folder: str, output: str | None = None
     """
     out = output or run_dir(spark, "publish_snapshot")
     facts = read_facts(spark, folder).where(F.col("location").isNotNull() & iso_date("date").isNotNull())
-    overwrite(nested_records(compact_facts(facts), entity_dimension(read_entities(spark, folder))), f"{out}/records")
+    overwrite(nested_records(compact_facts(facts), entity_dimension(read_entities(spark, folder))), f"{out}/records",
+              **SMALL_ROW_GROUPS)
     records = spark.read.parquet(f"{out}/records")
     key = F.regexp_extract(F.to_json(F.array("location")), r"(?s)^\[(.*)\]$", 1)
     number = F.monotonically_increasing_id()
     overwrite(records.select(
         number.alias("file_id"), F.format_string("published/%d.json", number).alias("file_name"),
         F.current_timestamp().alias("landed_at"), F.concat(F.lit("{"), key, F.lit(":"), "record", F.lit("}")).alias("body")),
-        table_path(out, "feed_files"))
+        table_path(out, "feed_files"), **SMALL_ROW_GROUPS)
     return records

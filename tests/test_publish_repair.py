@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyarrow import dataset
 
 from panels import write_tables
 
@@ -62,3 +63,12 @@ def test_published_records_load_again(spark, scratch):
     loaded = loads.initial_load(spark, out).select(columns)
     stored = store.compact_fact_store(spark, folder).select(columns)
     assert sorted(loaded.collect(), key=str) == sorted(stored.collect(), key=str)
+
+
+def test_readers_hold_few_published_records_at_once(spark, scratch):
+    facts = [dict(location=f"Place {k}", date="2022-04-01", new_cases=k) for k in range(100)]
+    out = f"{scratch}/many_records"
+    assert publish.publish_snapshot(spark, write_tables(spark, scratch, facts, []), out).count() == 100
+    for table in ("records", "feed_files.parquet"):
+        groups = [group.num_rows for file in dataset.dataset(f"{out}/{table}").get_fragments() for group in file.row_groups]
+        assert sum(groups) == 100 and max(groups) <= 32
