@@ -78,6 +78,17 @@ def test_large_family_keeps_all_links(spark):
     assert got == expected
 
 
+def test_crowded_buckets_list_members_by_those_outside_the_largest_group(spark):
+    rows = [(1, k, 5000 + k if k < 3 else 9, k < 3, 1000, 100_000, 3, 300) for k in range(1000)]
+    members = spark.createDataFrame(rows, "band bigint, doc_id bigint, component bigint, outside boolean, size bigint, shingles bigint, "
+                                          "size_outside bigint, shingles_outside bigint")
+    listed = near_dedup.meeting_blocks(members).collect()
+    assert len(listed) == 1000 + 3 * 4  # four blocks of at most 256 members
+    met = lambda on_left: {(r.i, r.j, r.doc_id) for r in listed if r.on_left == on_left}
+    pairs = {(a, b) for i, j, a in met(True) for k, m, b in met(False) if (i, j) == (k, m)}
+    assert pairs == {(a, b) for a in range(3) for b in range(1000)}
+
+
 def test_groups_of_a_whole_table(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in queries.documents(spark, sf0001).select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in queries.near_duplicate_groups(spark, sf0001).collect()}
